@@ -67,10 +67,30 @@ def day_fraction_to_minutes(kind: Column | str, num: Column | str) -> Column:
 
 
 def rnd(c: Column | str, places: int) -> Column:
-    """Round half away from zero on the value's decimal form."""
-    return F.round(col_of(c), places)
+    """Round half away from zero at ``places`` decimals: the value is scaled by 10^places
+    in double precision and the product rounded to a whole number.
+
+    A stored 4.225 is the double 4.22499999..., which scales to 422.4999... and
+    rounds to 4.22; rounding the shortest decimal form instead would give 4.23.
+    """
+    m = 10.0 ** places
+    return F.round(col_of(c) * F.lit(m), 0) / F.lit(m)
 
 
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL."""
     return F.try_divide(num, den)
+
+
+# Fixed-point type for exact sums of measurements (12 decimals, up to 10^26).
+EXACT = "decimal(38,12)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum in fixed point, so the result does not depend on partitioning or row order."""
+    return F.sum(col_of(c).cast(EXACT)).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean in fixed point, so the result does not depend on partitioning or row order."""
+    return F.avg(col_of(c).cast(EXACT)).cast("double")

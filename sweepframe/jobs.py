@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import regulator
+from .plans import battery, hydrogen, production, pv, regulator
 from .session import new_output_dir
 from .sources.tables import read_table
 
@@ -64,3 +64,146 @@ def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording reduced to one row per half-second bin."""
     return regulator.downsample_series(_t(spark, data_dir, "regulator_samples"))
+
+
+# Battery tests
+
+def clean_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faraday balance texts in mixed locales as grams, with a reject flag."""
+    return battery.clean_decimal_commas(_t(spark, data_dir, "weighings"))
+
+
+def faraday_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faraday constant and its error per Faraday test."""
+    return battery.faraday_constant(_t(spark, data_dir, "weighings"))
+
+
+def battery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of charge, capacity and energy density per battery, ranked within each test."""
+    return battery.battery_kpis(_t(spark, data_dir, "battery_specs"))
+
+
+def flag_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """U-I curve points with their exclusion flag and reason."""
+    return battery.flag_artifacts(_t(spark, data_dir, "iu_points"))
+
+
+def internal_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Internal resistance and open-circuit voltage per battery after artifact exclusion."""
+    return battery.internal_resistance(_t(spark, data_dir, "iu_points"))
+
+
+def fitted_curve_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's fitted U-I line sampled at twenty currents."""
+    return battery.fitted_curve_samples(_t(spark, data_dir, "iu_points"))
+
+
+def cycle_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharge and charge energy per cycle test and the voltage efficiency."""
+    return battery.cycle_efficiency(_t(spark, data_dir, "bench_samples"))
+
+
+# Hydrogen, fuel cells and capacitor discharges
+
+def extract_embedded_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text PEM block and burner weighings as grams, with a reject flag."""
+    return hydrogen.extract_embedded_numbers(_t(spark, data_dir, "weighings"))
+
+
+def electrolyzer_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production rate, Faradaic and energy efficiency per electrolyzer run and load."""
+    return hydrogen.electrolyzer_efficiency(_t(spark, data_dir, "bench_samples"))
+
+
+def electrolyzer_overpotential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decomposition voltage, overpotential and electrolyte resistance per electrolyzer sweep."""
+    return hydrogen.electrolyzer_overpotential(_t(spark, data_dir, "iu_points"))
+
+
+def pem_cell_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak power point and internal resistance per PEM cell sweep."""
+    return hydrogen.pem_cell_performance(_t(spark, data_dir, "iu_points"))
+
+
+def sofc_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SOFC peak power, resistance, electrical and fuel energy and efficiency per burner weighing."""
+    return hydrogen.sofc_performance(_t(spark, data_dir, "iu_points"), _t(spark, data_dir, "bench_samples"),
+                                     _t(spark, data_dir, "weighings"))
+
+
+def discharge_time_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time constant and initial current of every capacitor discharge run."""
+    return hydrogen.discharge_time_constants(_t(spark, data_dir, "bench_samples"))
+
+
+def discharge_fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discharge run's fitted exponential sampled at fifty times."""
+    return hydrogen.discharge_fit_curves(_t(spark, data_dir, "bench_samples"))
+
+
+def iu_sweep_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voltage-current line of every I-U sweep of every kind."""
+    return hydrogen.iu_sweep_fits(_t(spark, data_dir, "iu_points"))
+
+
+def flag_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge states under 20 % and electrolyzer efficiencies over 100 %."""
+    return hydrogen.flag_out_of_range(_t(spark, data_dir, "battery_specs"), _t(spark, data_dir, "bench_samples"))
+
+
+def check_constraints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Key, not-null and allowed-value violations of the bench series; writes the table when there are none."""
+    from .sources.tables import write_if_valid
+    samples = _t(spark, data_dir, "bench_samples")
+    violations = hydrogen.check_bench_constraints(samples)
+    write_if_valid(samples, violations, target or new_output_dir(spark, "bench_samples"))
+    return violations
+
+
+# Production planning
+
+def round_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon reduction per round against the previous and the first round of its study."""
+    return production.round_improvement(_t(spark, data_dir, "production_rounds"))
+
+
+def batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch count, cycle-time statistics and waiting share per study and round."""
+    return production.batch_kpis(_t(spark, data_dir, "production_batches"))
+
+
+def workstation_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workstation share of operation time per round, ranked to find the bottleneck."""
+    return production.workstation_bottlenecks(_t(spark, data_dir, "production_stations"))
+
+
+def reconcile_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each study's reported round 4 restates round 3."""
+    return production.reconcile_rounds(_t(spark, data_dir, "production_batches"))
+
+
+# Photovoltaics
+
+def pv_module_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isc, Voc, peak power, fill factor and efficiency per sweep beside the instrument's values."""
+    return pv.pv_module_kpis(_t(spark, data_dir, "pv_points"), _t(spark, data_dir, "pv_sweeps"))
+
+
+def pv_irradiance_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear response of Isc and peak power to irradiance per campaign."""
+    return pv.pv_irradiance_response(_t(spark, data_dir, "pv_points"), _t(spark, data_dir, "pv_sweeps"))
+
+
+def pv_shading_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak-power loss of shaded sweeps against their campaign's reference sweeps."""
+    return pv.pv_shading_loss(_t(spark, data_dir, "pv_points"), _t(spark, data_dir, "pv_sweeps"))
+
+
+def pv_first_point_isc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-circuit current at the least non-negative voltage of each sweep."""
+    return pv.pv_first_point_isc(_t(spark, data_dir, "pv_points"))
+
+
+def validate_against_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviation of recomputed Isc and peak power from the instrument's values."""
+    return pv.validate_against_instrument(_t(spark, data_dir, "pv_points"), _t(spark, data_dir, "pv_sweeps"))

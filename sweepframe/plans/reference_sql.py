@@ -2,7 +2,7 @@
 
 Each ``sql/<query>.sql`` file runs over the input tables registered as views
 under their own names. ``{clean}`` expands to the shared CTE that deduplicates
-regulator samples. Tests compare the Spark jobs with these statements.
+regulator samples; the other placeholders name further shared CTEs. Tests compare the Spark jobs with these statements.
 """
 
 from __future__ import annotations
@@ -12,6 +12,17 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Placeholder in a statement -> shared CTE file (``_<name>_cte.sql``).
+_FRAGMENTS = {
+    "clean": "clean_regulator",
+    "bench": "bench_dedup",
+    "ui_fit": "ui_fit",
+    "electrolyzer": "electrolyzer",
+    "discharge_fit": "discharge_fit",
+    "pv_figures": "pv_figures",
+}
+
+
 def _fragment(name: str) -> str:
     return (SQL_DIR / f"_{name}_cte.sql").read_text().strip()
 
@@ -19,7 +30,10 @@ def _fragment(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The reference statement for one query, with shared CTEs expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.replace("{clean}", _fragment("clean_regulator"))
+    for token, fragment in _FRAGMENTS.items():
+        if "{" + token + "}" in text:
+            text = text.replace("{" + token + "}", _fragment(fragment))
+    return text
 
 
 def all_reference_sql() -> dict[str, str]:

@@ -1,0 +1,4 @@
+SELECT study_id, round, workstation, operation_min, idle_min,
+  round(100 * operation_min / sum(operation_min) OVER (PARTITION BY study_id, round), 1) AS load_share_pct,
+  CAST(rank() OVER (PARTITION BY study_id, round ORDER BY operation_min DESC) AS BIGINT) AS bottleneck_rank
+FROM production_stations WHERE operation_min IS NOT NULL
