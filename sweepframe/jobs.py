@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import battery, hydrogen, production, pv, regulator
+from .plans import battery, hydrogen, production, pv, regulator, workbooks
 from .session import new_output_dir
 from .sources.tables import read_table
 
@@ -207,3 +207,59 @@ def pv_first_point_isc(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_against_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation of recomputed Isc and peak power from the instrument's values."""
     return pv.validate_against_instrument(_t(spark, data_dir, "pv_points"), _t(spark, data_dir, "pv_sweeps"))
+
+
+# Workbook cells
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "workbook_cells")
+
+
+def extract_named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Faraday block of every battery workbook, from scattered cell addresses."""
+    return workbooks.extract_named_cells(_cells(spark, data_dir))
+
+
+def extract_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state-of-charge block of every battery workbook, blank rows kept."""
+    return workbooks.extract_range(_cells(spark, data_dir))
+
+
+def extract_offset_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch records of production round sheets, matched by offset from their anchors."""
+    return workbooks.extract_offset_blocks(_cells(spark, data_dir))
+
+
+def extract_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacitor discharge exports with columns chosen by header text."""
+    return workbooks.extract_header_table(_cells(spark, data_dir))
+
+
+def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production time cells as minutes."""
+    return workbooks.normalize_durations(_cells(spark, data_dir))
+
+
+def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery labels mapped to canonical chemistry names."""
+    return workbooks.map_labels(_cells(spark, data_dir))
+
+
+def unpivot_ui_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """U-I sheet chemistry column pairs as one labelled row per chemistry and load."""
+    return workbooks.unpivot_ui_groups(_cells(spark, data_dir))
+
+
+def keep_numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw PV sweep rows whose voltage and current are numbers."""
+    return workbooks.keep_numeric_rows(_cells(spark, data_dir))
+
+
+def render_sheet_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every worksheet as a plain text dump."""
+    return workbooks.render_sheet_text(_cells(spark, data_dir))
+
+
+def find_duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks with identical content under different names."""
+    return workbooks.find_duplicate_workbooks(_cells(spark, data_dir))
