@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import battery, hydrogen, production, pv, regulator, workbooks
+from .plans import battery, extraction, hydrogen, production, pv, regulator, reports, workbooks
 from .session import new_output_dir
 from .sources.tables import read_table
 
@@ -263,3 +263,50 @@ def render_sheet_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks with identical content under different names."""
     return workbooks.find_duplicate_workbooks(_cells(spark, data_dir))
+
+
+# Field extraction and model answers
+
+def extract_fields_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight PV summary fields read from rendered IV-Summary texts by the pattern baseline."""
+    return extraction.extract_fields_regex(_cells(spark, data_dir))
+
+
+def extract_fields_model(spark: SparkSession, data_dir: str, model_factory=None, provider: str | None = None) -> DataFrame:
+    """Rendered IV-Summary texts sent to a model; the pattern baseline answers when none is given."""
+    texts = extraction.summary_texts(_cells(spark, data_dir))
+    return extraction.extract_fields_model(texts, model_factory, provider)
+
+
+def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric fields of raw PV model answers, flagging answers that are not JSON objects."""
+    return extraction.parse_model_responses(_t(spark, data_dir, "model_responses"))
+
+
+def score_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's extracted PV fields scored against the instrument values."""
+    return extraction.score_fields(_t(spark, data_dir, "model_responses"), _t(spark, data_dir, "pv_sweeps"))
+
+
+def extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, fail and missing counts and accuracy per provider."""
+    return extraction.extraction_accuracy(_t(spark, data_dir, "model_responses"), _t(spark, data_dir, "pv_sweeps"))
+
+
+def structure_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records from model answers about battery reports."""
+    return reports.structure_reports(_t(spark, data_dir, "model_responses"))
+
+
+def check_report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausibility rules per structured report."""
+    return reports.check_report_quality(_t(spark, data_dir, "model_responses"))
+
+
+def report_screening(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A verdict per report answer; stores the structured reports and quarantines unparsable answers."""
+    responses = _t(spark, data_dir, "model_responses")
+    out = target or new_output_dir(spark, "report_screening")
+    reports.structure_reports(responses).write.mode("overwrite").parquet(f"{out}/structured_reports")
+    reports.unparsable_reports(responses).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return reports.report_screening(responses)

@@ -20,6 +20,10 @@ _FRAGMENTS = {
     "electrolyzer": "electrolyzer",
     "discharge_fit": "discharge_fit",
     "pv_figures": "pv_figures",
+    "pv_texts": "pv_texts",
+    "responses": "responses",
+    "scores": "scores",
+    "report_rules": "report_rules",
 }
 
 
