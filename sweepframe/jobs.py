@@ -8,10 +8,11 @@ lives in ``sweepframe.plans`` and works on DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import battery, extraction, hydrogen, production, pv, regulator, reports, workbooks
+from .plans import battery, extraction, hydrogen, loaders, production, pv, regulator, reports, suites, workbooks
 from .session import new_output_dir
-from .sources.tables import read_table
+from .sources.tables import MEASUREMENT_TABLES, audit_tables as audit, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -310,3 +311,106 @@ def report_screening(spark: SparkSession, data_dir: str, target: str | None = No
     reports.structure_reports(responses).write.mode("overwrite").parquet(f"{out}/structured_reports")
     reports.unparsable_reports(responses).write.mode("overwrite").parquet(f"{out}/quarantine")
     return reports.report_screening(responses)
+
+
+# Loading, storing and suites
+
+def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input table with its column count and row count."""
+    return audit({name: _t(spark, data_dir, name) for name in MEASUREMENT_TABLES})
+
+
+def load_pv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """PV export workbooks into the module-summary and raw-point tables, with manifest metadata."""
+    out = target or new_output_dir(spark, "pv_exports")
+    return loaders.load_pv_exports(_cells(spark, data_dir), _t(spark, data_dir, "pv_sweeps"), out)
+
+
+def upsert_pv_measurements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge newly loaded PV exports into the stored module-summary table by dataset."""
+    out = target or new_output_dir(spark, "pv_measurement")
+    sweeps = _t(spark, data_dir, "pv_sweeps")
+    stored = sweeps.select(*loaders.PV_SUMMARY_COLUMNS)
+    from .sources.store import replace_table
+    replace_table(stored, out, ["dataset"])
+    batch = loaders.pv_summaries(_cells(spark, data_dir), sweeps)
+    return loaders.upsert_pv_measurements(batch, out)
+
+
+def load_battery_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Battery lab sheets into the Faraday, state-of-charge, U-I curve and cycle-test tables."""
+    out = target or new_output_dir(spark, "battery_workbooks")
+    return loaders.load_battery_workbooks(_cells(spark, data_dir), out)
+
+
+def load_hydrogen_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hydrogen, fuel-cell and transient sheets into their nine typed tables."""
+    out = target or new_output_dir(spark, "hydrogen_workbooks")
+    return loaders.load_hydrogen_workbooks(_cells(spark, data_dir), out)
+
+
+def battery_analysis_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The four battery analyses over all tests, each stored as its own table."""
+    out = target or new_output_dir(spark, "battery_suite")
+    return suites.run_analyses({
+        "faraday_constant": lambda: faraday_constant(spark, data_dir),
+        "battery_kpis": lambda: battery_kpis(spark, data_dir),
+        "internal_resistance": lambda: internal_resistance(spark, data_dir),
+        "cycle_efficiency": lambda: cycle_efficiency(spark, data_dir),
+    }, out)
+
+
+def hydrogen_analysis_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The six hydrogen, fuel-cell and transient analyses, each stored as its own table."""
+    out = target or new_output_dir(spark, "hydrogen_suite")
+    return suites.run_analyses({
+        "electrolyzer_efficiency": lambda: electrolyzer_efficiency(spark, data_dir),
+        "electrolyzer_overpotential": lambda: electrolyzer_overpotential(spark, data_dir),
+        "pem_cell_performance": lambda: pem_cell_performance(spark, data_dir),
+        "sofc_performance": lambda: sofc_performance(spark, data_dir),
+        "discharge_time_constants": lambda: discharge_time_constants(spark, data_dir),
+        "regulator_energy": lambda: regulator_energy(spark, data_dir),
+    }, out)
+
+
+def production_analysis_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The three production-planning analyses, each stored as its own table."""
+    out = target or new_output_dir(spark, "production_suite")
+    return suites.run_analyses({
+        "round_improvement": lambda: round_improvement(spark, data_dir),
+        "batch_kpis": lambda: batch_kpis(spark, data_dir),
+        "workstation_bottlenecks": lambda: workstation_bottlenecks(spark, data_dir),
+    }, out)
+
+
+def pv_analysis_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The three photovoltaic analyses, each stored as its own table."""
+    out = target or new_output_dir(spark, "pv_suite")
+    return suites.run_analyses({
+        "pv_module_kpis": lambda: pv_module_kpis(spark, data_dir),
+        "pv_irradiance_response": lambda: pv_irradiance_response(spark, data_dir),
+        "pv_shading_loss": lambda: pv_shading_loss(spark, data_dir),
+    }, out)
+
+
+def extraction_json_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Pattern-baseline results written as JSON lines and in the nested shape, read back from the nested one."""
+    out = target or new_output_dir(spark, "extraction_json")
+    rows = extraction.extract_fields_regex(_cells(spark, data_dir)).select(
+        F.lit(extraction.BASELINE_PROVIDER).alias("provider"), "dataset", "field", "value")
+    extraction.write_results_lines(rows, f"{out}/lines")
+    extraction.write_results_nested(rows, f"{out}/nested")
+    return extraction.read_results_nested(spark, f"{out}/nested")
+
+
+def pv_extraction_evaluation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Render, extract with the pattern baseline, save as JSON lines, read back and score."""
+    out = target or new_output_dir(spark, "pv_extraction_evaluation")
+    rows = extraction.extract_fields_regex(_cells(spark, data_dir)).select(
+        F.lit(extraction.BASELINE_PROVIDER).alias("provider"), "dataset", "field", "value")
+    extraction.write_results_lines(rows, f"{out}/extracted")
+    back = extraction.read_results_lines(spark, f"{out}/extracted")
+    scores = extraction.score_values(back, _t(spark, data_dir, "pv_sweeps"))
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    stored = spark.read.parquet(f"{out}/scores")
+    return extraction.accuracy(stored)
