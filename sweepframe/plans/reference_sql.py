@@ -24,6 +24,16 @@ _FRAGMENTS = {
     "responses": "responses",
     "scores": "scores",
     "report_rules": "report_rules",
+    "pv_load": "pv_load",
+}
+
+# Suites store several analyses and report each result's row count.
+SUITES = {
+    "battery_analysis_suite": ["faraday_constant", "battery_kpis", "internal_resistance", "cycle_efficiency"],
+    "hydrogen_analysis_suite": ["electrolyzer_efficiency", "electrolyzer_overpotential", "pem_cell_performance",
+                                "sofc_performance", "discharge_time_constants", "regulator_energy"],
+    "production_analysis_suite": ["round_improvement", "batch_kpis", "workstation_bottlenecks"],
+    "pv_analysis_suite": ["pv_module_kpis", "pv_irradiance_response", "pv_shading_loss"],
 }
 
 
@@ -40,6 +50,14 @@ def reference_sql(name: str) -> str:
     return text
 
 
+def suite_sql(names: list[str]) -> str:
+    """Row counts of several analyses, one row per analysis."""
+    parts = [f"SELECT '{n}' AS analysis, CAST(count(*) AS BIGINT) AS rows FROM ({reference_sql(n)})" for n in names]
+    return "\nUNION ALL\n".join(parts)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every reference statement, keyed by query name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    out = {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    out.update({name: suite_sql(names) for name, names in SUITES.items()})
+    return out
