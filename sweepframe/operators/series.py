@@ -164,3 +164,49 @@ def first_point(df: DataFrame, x: str, y: str, by: Sequence[str] = (), tiebreak:
     return rows.groupBy(*by).agg(
         F.min_by(F.struct(F.col(x).alias(x), F.col(y).alias(y)), F.struct(F.col(x), tb)).alias("_p")
     ).select(*by, "_p.*")
+
+
+def chunk_summaries(df: DataFrame, t: str, ys: dict[str, Column], by: Sequence[str], chunk: float,
+                    drop_repeats: bool = False, carry_max: Sequence[str] = ()) -> DataFrame:
+    """Per (group, time bucket): sample count, first and last sample, and the trapezoid inside the bucket.
+
+    The window runs per bucket, so no task holds a whole long series. Buckets
+    combine with :func:`combine_chunk_summaries`; a bucket can be recomputed
+    alone when late samples land in it.
+    """
+    by = _cols(by)
+    base = df.select(*by, t, *carry_max, *[e.alias(n) for n, e in ys.items()]).withColumn(
+        _CHUNK, F.floor(F.col(t) / F.lit(float(chunk))))
+    w = Window.partitionBy(*by, _CHUNK).orderBy(t)
+    if drop_repeats:
+        base = _drop_repeats(base, t, w)
+    rows = base.withColumns({**{f"prev_{n}": F.lag(n).over(w) for n in ys}, f"prev_{t}": F.lag(t).over(w)})
+    return rows.groupBy(*by, _CHUNK).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.min(t).alias("first_t"), F.max(t).alias("last_t"),
+        *[F.min_by(F.col(n), F.col(t)).alias(f"first_{n}") for n in ys],
+        *[F.max_by(F.col(n), F.col(t)).alias(f"last_{n}") for n in ys],
+        *[F.sum(trapezoid_segment(n, t)).alias(f"inner_{n}") for n in ys],
+        *[F.max(c).alias(c) for c in carry_max])
+
+
+def combine_chunk_summaries(summaries: DataFrame, ys: Sequence[str], by: Sequence[str],
+                            carry_max: Sequence[str] = ()) -> DataFrame:
+    """Whole-series totals from bucket summaries: inner integrals plus the segments joining buckets.
+
+    The window here runs over one row per bucket, not per sample. A series
+    without a counted segment gets NULL.
+    """
+    by = _cols(by)
+    wc = Window.partitionBy(*by).orderBy(_CHUNK)
+    s = summaries.withColumns({
+        **{f"join_{n}": (F.col(f"first_{n}") + F.lag(f"last_{n}").over(wc)) / 2.0
+           * (F.col("first_t") - F.lag("last_t").over(wc)) for n in ys}})
+    aggs = []
+    for n in ys:
+        inner, join = F.col(f"inner_{n}"), F.col(f"join_{n}")
+        any_seg = F.max(inner.isNotNull() | join.isNotNull())
+        aggs.append(F.when(any_seg, F.sum(F.coalesce(inner, F.lit(0.0)) + F.coalesce(join, F.lit(0.0)))).alias(n))
+    return s.groupBy(*by).agg(
+        F.sum("samples").alias("samples"), F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
+        *aggs, *[F.max(c).alias(c) for c in carry_max])

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.labels import TOPOLOGIES, canonical_name
 from ..functions.numbers import nan_to_null, rnd
 from ..operators.compare import rank_desc
-from ..operators.series import (bracket_aggs, downsample, integrate_trapezoid, interpolation,
-                                peak_point, with_previous)
+from ..operators.series import (bracket_aggs, chunk_summaries, combine_chunk_summaries, downsample,
+                                interpolation, peak_point, with_previous)
 
 READINGS = ["i_in_a", "u_in_v", "i_cap_a", "u_cap_v"]
 CLEAN_COLUMNS = ["recording_id", "test_id", "rig", "topology", "time_s", *READINGS, "logged_at"]
@@ -43,25 +43,40 @@ def recording_bucket(n: int = 64):
     return F.pmod(F.xxhash64("recording_id"), F.lit(n)).cast("int")
 
 
-def recording_energy(samples: DataFrame, chunk: float = RECORDING_CHUNK_S) -> DataFrame:
-    """Input and capacitor energy over every whole recording, with efficiency.
+ENERGIES = ["e_cap_j", "e_in_j"]
 
-    Repeats are dropped inside the bucketed window, so the only shuffle of raw
-    rows is the one on (recording_id, bucket).
-    """
+
+def energy_powers() -> dict:
+    """Capacitor and input power, the integrands of the two energies."""
+    return {"e_cap_j": F.col("u_cap_v") * F.col("i_cap_a"), "e_in_j": F.col("u_in_v") * F.col("i_in_a")}
+
+
+def recording_chunk_summaries(samples: DataFrame, chunk: float = RECORDING_CHUNK_S) -> DataFrame:
+    """Per recording and time bucket: samples, end points and inner energies (repeats dropped)."""
     base = normalized_samples(samples).select("recording_id", "time_s", "topology", *READINGS)
-    out = integrate_trapezoid(
-        base, "time_s",
-        {"e_cap_j": F.col("u_cap_v") * F.col("i_cap_a"), "e_in_j": F.col("u_in_v") * F.col("i_in_a")},
-        by=["recording_id"], chunk=chunk, drop_repeats=True,
-        carry=[F.max("topology").alias("topology")], carry_cols=["topology"])
+    return chunk_summaries(base, "time_s", energy_powers(), ["recording_id"], chunk, drop_repeats=True,
+                           carry_max=["topology"])
+
+
+def energy_from_summaries(summaries: DataFrame) -> DataFrame:
+    """Whole-recording energies and efficiency from bucket summaries."""
+    out = combine_chunk_summaries(summaries, ENERGIES, ["recording_id"], carry_max=["topology"])
     return out.select(
         "recording_id", "topology", F.col("samples").cast("bigint").alias("samples"),
-        (F.col("last_time_s") - F.col("first_time_s")).alias("duration_s"),
-        "e_in_j", "e_cap_j",
+        (F.col("last_t") - F.col("first_t")).alias("duration_s"), "e_in_j", "e_cap_j",
         F.try_divide(100.0 * F.col("e_cap_j"), F.col("e_in_j")).alias("efficiency_pct"))
 
 
+def recording_energy(samples: DataFrame, chunk: float = RECORDING_CHUNK_S) -> DataFrame:
+    """Input and capacitor energy over every whole recording, with efficiency.
+
+    Samples are integrated inside fixed time buckets (repeats dropped in the
+    same window), then buckets are joined by one small window per recording:
+    no task holds a whole recording, however long.
+    """
+    return energy_from_summaries(recording_chunk_summaries(samples, chunk))
+
+
 def regulator_energy(samples: DataFrame, upto: float = 25.0) -> DataFrame:
     """Energy into the capacitor up to ``upto`` seconds per recording, ranked within its test."""
     base = normalized_samples(samples.where(F.col("time_s") <= upto)).withColumn(

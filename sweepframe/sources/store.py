@@ -9,13 +9,12 @@ gives the same table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BUCKET = "key_bucket"
 
 
 def key_bucket(key: Sequence[str], buckets: int) -> Column:
@@ -23,10 +22,21 @@ def key_bucket(key: Sequence[str], buckets: int) -> Column:
 
 
 def table_exists(spark, target: str) -> bool:
+    """Whether ``target`` holds a written table: a folder with at least one data entry.
+
+    Hidden entries (``_SUCCESS``, ``_temporary``, ``.``-files) do not count; a
+    dynamic-partition overwrite leaves no marker at the table root.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(target, "_SUCCESS")))
+    if not fs.exists(path):
+        return False
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if "=" in name or not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def replace_table(df: DataFrame, target: str, key: Sequence[str], buckets: int = 16) -> None:
