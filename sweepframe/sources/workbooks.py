@@ -10,6 +10,7 @@ must fit in a task, which the spreadsheet size limits bound.
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -112,8 +113,12 @@ def _sheet_paths(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 
 def duration_text(days: float) -> str:
-    """A day fraction shown as hours:minutes:seconds, as a spreadsheet shows a duration."""
-    total = int(round(days * 86400))
+    """A day fraction shown as hours:minutes:seconds, whole seconds cut off, not rounded.
+
+    The seconds are first rounded to microseconds so that a stored 0:30:00 that
+    reads back as 1799.9999999 s still shows 0:30:00.
+    """
+    total = math.floor(round(days * 86400, 6))
     h, rem = divmod(total, 3600)
     m, s = divmod(rem, 60)
     return f"{h}:{m:02d}:{s:02d}"
@@ -165,7 +170,13 @@ def _decode_cell(el, strings: list[str], styles: list[str | None]):
         return row, col, "error", None, raw
     if t == "b":
         return row, col, "bool", float(raw), "TRUE" if raw == "1" else "FALSE"
-    x = float(raw)
+    try:
+        x = float(raw)
+    except ValueError:
+        x = math.nan
+    if not math.isfinite(x):
+        # A damaged file can hold a value that is no finite number; keep its text.
+        return row, col, "text", None, raw
     style = int(el.get("s", "0"))
     kind = styles[style] if style < len(styles) else None
     if kind == "duration":
