@@ -172,10 +172,16 @@ def write_clean_samples(samples: DataFrame, target: str, buckets: int = 64) -> D
     A per-recording read then touches one partition folder, and Parquet
     statistics on ``recording_id`` skip the other row groups. Returns the
     stored table read back.
+
+    One range shuffle on (bucket, recording, time) serves both the
+    deduplication and the sorted write: a long recording is cut into time
+    ranges over many tasks instead of landing in one, and each task writes
+    into few bucket folders.
     """
-    clean = clean_regulator_samples(samples).withColumn("recording_bucket", recording_bucket(buckets))
-    (clean.repartition("recording_bucket")
-     .sortWithinPartitions("recording_id", "time_s")
+    key = ["recording_bucket", "recording_id", "time_s"]
+    normal = normalized_samples(samples).withColumn("recording_bucket", recording_bucket(buckets))
+    clean = normal.repartitionByRange(*key).dropDuplicates(key)
+    (clean.sortWithinPartitions(*key).select(*CLEAN_COLUMNS, "recording_bucket")
      .write.mode("overwrite").partitionBy("recording_bucket").parquet(target))
     spark = samples.sparkSession
     return spark.read.parquet(target).select(*CLEAN_COLUMNS)
