@@ -18,6 +18,10 @@ FARADAY_PURPOSES = ["faraday_cathode", "faraday_anode"]
 
 BENCH_KEY = ["test_id", "run_kind", "run_no", "time_s"]
 
+# Seconds per time bucket for windows over a whole bench run, so a very long
+# run is spread over many tasks; results equal the unbucketed window.
+BENCH_CHUNK_S = 60.0
+
 
 def clean_decimal_commas(weighings: DataFrame) -> DataFrame:
     """Faraday balance texts in mixed locales to grams, flagging texts that are not plain numbers."""
@@ -120,7 +124,7 @@ def dedupe_bench(samples: DataFrame) -> DataFrame:
 def phase_energy(cycle: DataFrame) -> DataFrame:
     """Per (test_id, phase): trapezoid of voltage over time times the peak current of counted segments."""
     stepped = with_previous(cycle.select("test_id", "phase", "time_s", "voltage_v", "current_ma"),
-                            "time_s", ["voltage_v"], by=["test_id", "phase"])
+                            "time_s", ["voltage_v"], by=["test_id", "phase"], chunk=BENCH_CHUNK_S)
     counted = F.col("voltage_v").isNotNull() & F.col("prev_voltage_v").isNotNull()
     seg = (F.col("voltage_v") + F.col("prev_voltage_v")) / 2.0 * (F.col("time_s") - F.col("prev_time_s"))
     agg = stepped.groupBy("test_id", "phase").agg(

@@ -9,7 +9,7 @@ from ..functions.numbers import exact_avg, parse_embedded_number, rejected, rnd
 from ..operators.fits import fit_exponential_decay, linear_fit_aggs, sample_fitted_curve
 from ..operators.series import with_previous
 from ..sources.tables import check_constraints
-from .battery import dedupe_bench
+from .battery import BENCH_CHUNK_S, dedupe_bench
 
 # Molar gas volume (l/mol at lab conditions), hydrogen's higher heating value
 # per volume (J/l), the thermoneutral decomposition voltage of water (V), and
@@ -100,7 +100,7 @@ def sofc_electrical_energy(samples: DataFrame) -> DataFrame:
     """Electrical energy (J) of each test's SOFC run, bridging dropped voltage readings."""
     run = dedupe_bench(samples.where((F.col("run_kind") == "sofc_run") & F.col("voltage_mv").isNotNull()))
     p = run.select("test_id", "time_s", (F.col("voltage_mv") * F.col("current_ma")).alias("p"))
-    stepped = with_previous(p, "time_s", ["p"], by=["test_id"])
+    stepped = with_previous(p, "time_s", ["p"], by=["test_id"], chunk=BENCH_CHUNK_S)
     seg = (F.col("p") + F.col("prev_p")) / 2.0 * (F.col("time_s") - F.col("prev_time_s"))
     return stepped.groupBy("test_id").agg((F.sum(seg) / 1e6).alias("e_el"))
 
