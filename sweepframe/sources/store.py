@@ -21,6 +21,16 @@ def key_bucket(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(df: DataFrame, column: str = BUCKET) -> list[int]:
+    """The distinct bucket ids present in ``df``.
+
+    At most as many values as there are buckets, so collecting them is bounded
+    whatever the data size. Filtering a stored table on this list prunes its
+    partition folders at the scan, which a semi-join does not guarantee.
+    """
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
 def table_exists(spark, target: str) -> bool:
     """Whether ``target`` holds a written table: a folder with at least one data entry.
 
@@ -51,21 +61,25 @@ def upsert(batch: DataFrame, target: str, key: Sequence[str], buckets: int = 16,
 
     Rows of the batch replace every stored row with the same ``replace_key``
     (default ``key``); stored rows with other keys stay. Only touched buckets
-    are rewritten.
+    are rewritten; only their folders are read.
     """
     spark = batch.sparkSession
     rk = list(replace_key or key)
     new = batch.withColumn(BUCKET, key_bucket(rk, buckets))
-    if table_exists(spark, target):
-        stored = spark.read.parquet(target)
-        touched = new.select(BUCKET).distinct()
-        keep = (stored.join(touched, BUCKET, "left_semi")
-                .join(new.select(*rk).distinct(), rk, "left_anti"))
+    if not table_exists(spark, target):
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(target))
+        return
+    # The batch is read twice (its bucket ids, then the merge); keep it rather than recompute it.
+    new = new.persist()
+    try:
+        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched_buckets(new)))
+        keep = stored.join(new.select(*rk).distinct(), rk, "left_anti")
         merged = new.unionByName(keep.select(*new.columns)).checkpoint(eager=True)
-    else:
-        merged = new
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(target))
+    finally:
+        new.unpersist()
 
 
 def read_table_at(spark, target: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.regulator import (CLEAN_COLUMNS, RECORDING_CHUNK_S, clean_regulator_samples, energy_from_summaries,
                                recording_bucket, recording_chunk_summaries)
 from ..sources.store import BUCKET as KEY_BUCKET
-from ..sources.store import table_exists, upsert
+from ..sources.store import table_exists, touched_buckets, upsert
 
 BUCKET = "recording_bucket"
 
@@ -27,7 +27,9 @@ def append_new_samples(batch: DataFrame, table: str, buckets: int = 64) -> None:
     spark = batch.sparkSession
     clean = clean_regulator_samples(batch).withColumn(BUCKET, recording_bucket(buckets))
     if table_exists(spark, table):
-        stored = spark.read.parquet(table).select(BUCKET, "recording_id", "time_s")
+        touched = touched_buckets(batch.select(recording_bucket(buckets).alias(BUCKET)), BUCKET)
+        stored = (spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+                  .select(BUCKET, "recording_id", "time_s"))
         clean = clean.join(stored, [BUCKET, "recording_id", "time_s"], "left_anti")
     clean.write.mode("append").partitionBy(BUCKET).parquet(table)
 
@@ -38,9 +40,8 @@ def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str,
     spark = batch.sparkSession
     touched = (batch.select("recording_id", F.floor(F.col("time_s") / F.lit(chunk)).alias("_chunk"))
                .distinct().withColumn(BUCKET, recording_bucket(buckets)))
-    stored = spark.read.parquet(table)
-    rows = (stored.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-            .withColumn("_chunk", F.floor(F.col("time_s") / F.lit(chunk)))
+    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched_buckets(touched, BUCKET)))
+    rows = (stored.withColumn("_chunk", F.floor(F.col("time_s") / F.lit(chunk)))
             .join(touched, ["recording_id", "_chunk", BUCKET], "left_semi")
             .drop("_chunk"))
     fresh = recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk)
