@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal, rejected, rnd
@@ -121,15 +121,36 @@ def dedupe_bench(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(BENCH_KEY)
 
 
-def phase_energy(cycle: DataFrame) -> DataFrame:
-    """Per (test_id, phase): trapezoid of voltage over time times the peak current of counted segments."""
-    stepped = with_previous(cycle.select("test_id", "phase", "time_s", "voltage_v", "current_ma"),
-                            "time_s", ["voltage_v"], by=["test_id", "phase"], chunk=BENCH_CHUNK_S)
-    counted = F.col("voltage_v").isNotNull() & F.col("prev_voltage_v").isNotNull()
-    seg = (F.col("voltage_v") + F.col("prev_voltage_v")) / 2.0 * (F.col("time_s") - F.col("prev_time_s"))
-    agg = stepped.groupBy("test_id", "phase").agg(
-        F.sum(F.when(counted, seg)).alias("integral"),
-        F.max(F.when(counted, F.col("current_ma"))).alias("i_max"))
+def phase_energy(cycle: DataFrame, chunk: float = BENCH_CHUNK_S) -> DataFrame:
+    """Per (test_id, phase): trapezoid of voltage over time times the peak current of counted segments.
+
+    A segment counts when both of its voltages are present; the peak current is
+    taken over the later rows of counted segments. The window runs per time
+    bucket and each bucket is summarised once; a small window over bucket rows
+    then adds the segments joining neighbouring buckets. One pass over the
+    samples, and no task holds a whole run.
+    """
+    key = ["test_id", "phase"]
+    base = cycle.select(*key, "time_s", "voltage_v", "current_ma").withColumn(
+        "_chunk", F.floor(F.col("time_s") / F.lit(float(chunk))))
+    w = Window.partitionBy(*key, "_chunk").orderBy("time_s")
+    rows = base.withColumns({"_pv": F.lag("voltage_v").over(w), "_pt": F.lag("time_s").over(w)})
+    counted = F.col("voltage_v").isNotNull() & F.col("_pv").isNotNull()
+    per_chunk = rows.groupBy(*key, "_chunk").agg(
+        F.sum((F.col("voltage_v") + F.col("_pv")) / 2.0 * (F.col("time_s") - F.col("_pt"))).alias("_inner"),
+        F.max(F.when(counted, F.col("current_ma"))).alias("_inner_i"),
+        F.min("time_s").alias("_first_t"), F.max("time_s").alias("_last_t"),
+        F.min_by("voltage_v", "time_s").alias("_first_v"), F.max_by("voltage_v", "time_s").alias("_last_v"),
+        F.min_by("current_ma", "time_s").alias("_first_i"))
+    wc = Window.partitionBy(*key).orderBy("_chunk")
+    prev_v = F.lag("_last_v").over(wc)
+    joined = per_chunk.withColumns({
+        "_join": (F.col("_first_v") + prev_v) / 2.0 * (F.col("_first_t") - F.lag("_last_t").over(wc)),
+        "_join_i": F.when(F.col("_first_v").isNotNull() & prev_v.isNotNull(), F.col("_first_i"))})
+    any_seg = F.max(F.col("_inner").isNotNull() | F.col("_join").isNotNull())
+    agg = joined.groupBy(*key).agg(
+        F.when(any_seg, F.sum(F.coalesce("_inner", F.lit(0.0)) + F.coalesce("_join", F.lit(0.0)))).alias("integral"),
+        F.max(F.greatest("_inner_i", "_join_i")).alias("i_max"))
     return agg.withColumn("energy", F.col("integral") * F.col("i_max") / 1000.0)
 
 

@@ -123,3 +123,39 @@ def test_first_point_takes_least_non_negative_x(spark):
     df = spark.createDataFrame(rows, "g string, v double, i double").withColumn("tb", -F.col("i"))
     got = {r.g: (r.v, r.i) for r in first_point(df, "v", "i", by=["g"], tiebreak="tb").collect()}
     assert got == {"s": (0.0, 3.0)}
+
+
+def test_phase_energy_does_not_depend_on_bucket_size(spark):
+    from sweepframe.plans.battery import phase_energy
+
+    rnd = random.Random(11)
+    rows = []
+    for test_id, phase in [(1, "charge"), (1, "discharge"), (2, "charge")]:
+        for i in range(80):
+            t = i * 0.75
+            v = None if rnd.random() < 0.15 or t in (3.0, 6.0) else rnd.uniform(1.0, 4.2)
+            rows.append((test_id, phase, t, v, rnd.uniform(0, 500)))
+    rows.append((3, "charge", 1.0, 3.7, 10.0))
+    cycle = spark.createDataFrame(rows, "test_id long, phase string, time_s double, voltage_v double, current_ma double")
+
+    def result(chunk):
+        return {(r.test_id, r.phase): (r.integral, r.i_max) for r in phase_energy(cycle, chunk).collect()}
+
+    want = result(1e12)
+    pdf = pd.DataFrame(rows, columns=["test_id", "phase", "t", "v", "i"]).sort_values("t")
+    for (tid, ph), g in pdf.groupby(["test_id", "phase"]):
+        v, t, i = g["v"].tolist(), g["t"].tolist(), g["i"].tolist()
+        segs = [(k, (v[k] + v[k - 1]) / 2 * (t[k] - t[k - 1])) for k in range(1, len(v))
+                if not (pd.isna(v[k]) or pd.isna(v[k - 1]))]
+        integral, i_max = want[(tid, ph)]
+        if segs:
+            assert integral == pytest.approx(sum(s for _, s in segs), rel=1e-12)
+            assert i_max == max(i[k] for k, _ in segs)
+        else:
+            assert integral is None and i_max is None
+    for chunk in [0.75, 3.0, 10.0]:
+        got = result(chunk)
+        assert set(got) == set(want)
+        for k, (integral, i_max) in want.items():
+            assert got[k][1] == i_max
+            assert (got[k][0] is None and integral is None) or got[k][0] == pytest.approx(integral, rel=1e-12)
