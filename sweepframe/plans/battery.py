@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.numbers import parse_decimal, rejected, rnd
 from ..operators.compare import rank_desc
 from ..operators.fits import linear_fit_aggs, sample_fitted_curve
-from ..operators.series import with_previous
 
 # Molar mass of copper (g/mol), its charge number, and the Faraday constant (C/mol).
 COPPER_MOLAR_MASS = 63.55

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import exact_avg, parse_embedded_number, rejected, rnd
 from ..operators.fits import fit_exponential_decay, linear_fit_aggs, sample_fitted_curve
-from ..operators.series import with_previous
+from ..operators.series import chunk_summaries, combine_chunk_summaries
 from ..sources.tables import check_constraints
 from .battery import BENCH_CHUNK_S, dedupe_bench
 
@@ -99,10 +99,10 @@ def pem_cell_performance(points: DataFrame) -> DataFrame:
 def sofc_electrical_energy(samples: DataFrame) -> DataFrame:
     """Electrical energy (J) of each test's SOFC run, bridging dropped voltage readings."""
     run = dedupe_bench(samples.where((F.col("run_kind") == "sofc_run") & F.col("voltage_mv").isNotNull()))
-    p = run.select("test_id", "time_s", (F.col("voltage_mv") * F.col("current_ma")).alias("p"))
-    stepped = with_previous(p, "time_s", ["p"], by=["test_id"], chunk=BENCH_CHUNK_S)
-    seg = (F.col("p") + F.col("prev_p")) / 2.0 * (F.col("time_s") - F.col("prev_time_s"))
-    return stepped.groupBy("test_id").agg((F.sum(seg) / 1e6).alias("e_el"))
+    power = {"p": F.col("voltage_mv") * F.col("current_ma")}
+    summaries = chunk_summaries(run, "time_s", power, ["test_id"], BENCH_CHUNK_S)
+    total = combine_chunk_summaries(summaries, ["p"], ["test_id"])
+    return total.select("test_id", (F.col("p") / 1e6).alias("e_el"))
 
 
 def sofc_performance(points: DataFrame, samples: DataFrame, weighings: DataFrame) -> DataFrame:
