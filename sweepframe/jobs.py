@@ -137,6 +137,11 @@ def discharge_time_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydrogen.discharge_time_constants(_t(spark, data_dir, "bench_samples"))
 
 
+def discharge_capacitance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacitance of every capacitor discharge run from its time constant and fitted load resistance."""
+    return hydrogen.discharge_capacitance(_t(spark, data_dir, "bench_samples"))
+
+
 def discharge_fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each discharge run's fitted exponential sampled at fifty times."""
     return hydrogen.discharge_fit_curves(_t(spark, data_dir, "bench_samples"))

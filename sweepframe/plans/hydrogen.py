@@ -131,6 +131,27 @@ def discharge_time_constants(samples: DataFrame) -> DataFrame:
                       rnd("tau", 3).alias("tau_s"), rnd("y0", 3).alias("i0_extrapolated_a"))
 
 
+def discharge_capacitance(samples: DataFrame) -> DataFrame:
+    """Capacitance of every capacitor discharge run: its time constant over its load resistance.
+
+    Over the same current window as the time-constant fit, the load resistance
+    is the least-squares slope of voltage on current through the origin,
+    sum(V I) / sum(I^2), over samples with both readings; C = tau / R. All
+    aggregates merge map-side, so a run of any length is one pass.
+    """
+    runs = dedupe_bench(samples.where(F.col("run_kind") == "cap_discharge"))
+    kept = runs.where((F.col("current_a") > 0.05) & (F.col("current_a") < 1.0))
+    has_v = F.col("voltage_v").isNotNull()
+    fit = kept.groupBy("test_id", "run_no").agg(
+        *linear_fit_aggs(F.ln(F.col("current_a")), F.col("time_s")),
+        F.sum(F.col("voltage_v") * F.col("current_a")).alias("_vi"),
+        F.sum(F.when(has_v, F.col("current_a") * F.col("current_a"))).alias("_ii"))
+    tau = F.try_divide(F.lit(-1.0), F.col("slope"))
+    r = F.try_divide(F.col("_vi"), F.col("_ii"))
+    return fit.select("test_id", "run_no", F.col("points").alias("points_used"), rnd(tau, 3).alias("tau_s"),
+                      rnd(r, 3).alias("r_load_ohm"), rnd(F.try_divide(tau, r), 4).alias("capacitance_f"))
+
+
 def discharge_fit_curves(samples: DataFrame, n: int = 50) -> DataFrame:
     """Each run's fitted exponential at n evenly spaced times from 0 to its last fitted time."""
     runs = dedupe_bench(samples.where(F.col("run_kind") == "cap_discharge"))
