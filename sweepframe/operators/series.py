@@ -58,9 +58,13 @@ def with_previous(df: DataFrame, t: str, cols: Sequence[str], by: Sequence[str]
         F.max(t).alias("_last_t"),
         *[F.max_by(F.col(c), F.col(t)).alias(f"_last_{c}") for c in cols])
     wc = Window.partitionBy(*by).orderBy(_CHUNK)
-    ends = ends.select(*by, _CHUNK, F.lag("_last_t").over(wc).alias("_bt"),
+    keys = [*by, _CHUNK]
+    ends = ends.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.lag("_last_t").over(wc).alias("_bt"),
                        *[F.lag(f"_last_{c}").over(wc).alias(f"_b_{c}") for c in cols])
-    joined = rows.join(ends, on=[*by, _CHUNK], how="left")
+    # Null-safe keys group NULLs as the window does, and keep Spark from adding
+    # a NOT NULL filter to this side only, so both sides share one scan and shuffle.
+    match = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]
+    joined = rows.join(ends, on=match, how="left").drop(*[f"_e_{k}" for k in keys])
     first = F.col("_in_t").isNull()
     out = joined.withColumns({
         **{f"prev_{c}": F.when(first, F.col(f"_b_{c}")).otherwise(F.col(f"_in_{c}")) for c in cols},

@@ -159,3 +159,13 @@ def test_phase_energy_does_not_depend_on_bucket_size(spark):
         for k, (integral, i_max) in want.items():
             assert got[k][1] == i_max
             assert (got[k][0] is None and integral is None) or got[k][0] == pytest.approx(integral, rel=1e-12)
+
+
+def test_chunked_previous_keeps_null_keys_together(spark):
+    rows = [(None, 0.5, 1.0), (None, 1.5, 2.0), (None, 2.5, 3.0), ("k", 0.5, 4.0), ("k", 2.5, 5.0)]
+    df = spark.createDataFrame(rows, "k string, t double, y double")
+    plain = with_previous(df, "t", ["y"], by=["k"]).select("k", "t", "prev_y", "prev_t")
+    chunked = with_previous(df, "t", ["y"], by=["k"], chunk=1.0).select("k", "t", "prev_y", "prev_t")
+    key = lambda r: (r.k is None, r.k or "", r.t)
+    assert sorted(plain.collect(), key=key) == sorted(chunked.collect(), key=key)
+    assert [r.prev_y for r in sorted(chunked.where("k is null").collect(), key=key)] == [None, 1.0, 2.0]
