@@ -47,30 +47,25 @@ def with_previous(df: DataFrame, t: str, cols: Sequence[str], by: Sequence[str]
                                 prev_t: F.lag(t).over(w)})
 
     keyed = df.withColumn(_CHUNK, F.floor(F.col(t) / F.lit(float(chunk))))
-    w = Window.partitionBy(*by, _CHUNK).orderBy(t)
-    if drop_repeats:
-        keyed = _drop_repeats(keyed, t, w)
-    rows = keyed.withColumns({**{f"_in_{c}": F.lag(c).over(w) for c in cols},
-                              "_in_t": F.lag(t).over(w)})
-    # One row per non-empty bucket with its last sample; each bucket then looks
-    # up the bucket before it. This table has one row per bucket, not per sample.
-    ends = rows.groupBy(*by, _CHUNK).agg(
+    # One row per non-empty bucket with its last sample, shifted to the bucket
+    # after it. This table has one row per bucket, not per sample.
+    ends = keyed.groupBy(*by, _CHUNK).agg(
         F.max(t).alias("_last_t"),
         *[F.max_by(F.col(c), F.col(t)).alias(f"_last_{c}") for c in cols])
     wc = Window.partitionBy(*by).orderBy(_CHUNK)
-    keys = [*by, _CHUNK]
-    ends = ends.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.lag("_last_t").over(wc).alias("_bt"),
-                       *[F.lag(f"_last_{c}").over(wc).alias(f"_b_{c}") for c in cols])
-    # Null-safe keys group NULLs as the window does, and keep Spark from adding
-    # a NOT NULL filter to this side only, so both sides share one scan and shuffle.
-    match = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]
-    joined = rows.join(ends, on=match, how="left").drop(*[f"_e_{k}" for k in keys])
-    first = F.col("_in_t").isNull()
-    out = joined.withColumns({
-        **{f"prev_{c}": F.when(first, F.col(f"_b_{c}")).otherwise(F.col(f"_in_{c}")) for c in cols},
-        prev_t: F.when(first, F.col("_bt")).otherwise(F.col("_in_t")),
-    })
-    return out.drop(_CHUNK, "_in_t", "_bt", *[f"_in_{c}" for c in cols], *[f"_b_{c}" for c in cols])
+    # Each bucket gets a marker row holding the previous bucket's last sample.
+    # Its time is below every time in the bucket, so it sorts first and one
+    # window per (key, bucket) sees the true predecessor of the first sample.
+    markers = (ends.select(*by, _CHUNK, F.lag(F.lit(True)).over(wc).alias("_has_prev"),
+                           F.lag("_last_t").over(wc).alias(t),
+                           *[F.lag(f"_last_{c}").over(wc).alias(c) for c in cols])
+               .where(F.col("_has_prev")).drop("_has_prev").withColumn("_mark", F.lit(True)))
+    w = Window.partitionBy(*by, _CHUNK).orderBy(t)
+    rows = keyed.withColumn("_mark", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    if drop_repeats:
+        rows = _drop_repeats(rows, t, w)
+    out = rows.withColumns({**{f"prev_{c}": F.lag(c).over(w) for c in cols}, prev_t: F.lag(t).over(w)})
+    return out.where(~F.col("_mark")).drop(_CHUNK, "_mark")
 
 
 def trapezoid_segment(y: str, t: str) -> Column:
