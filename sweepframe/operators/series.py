@@ -95,11 +95,20 @@ def integrate_trapezoid(df: DataFrame, t: str, ys: dict[str, Column], by: Sequen
         *carry)
 
 
-def downsample(df: DataFrame, t: str, ys: Sequence[str], width: float, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and fixed-width time bin holding a sample: count and mean of each column."""
+def downsample(df: DataFrame, t: str, ys: Sequence[str], width: float, by: Sequence[str] = (),
+               drop_repeats: bool = False) -> DataFrame:
+    """One row per group and fixed-width time bin holding a sample: count and mean of each column.
+
+    With ``drop_repeats`` rows sharing ``(by, t)`` count once (exact when they
+    are copies). The rows are then shuffled once on ``(by, bin)``: the bin is a
+    function of ``t``, so that partitioning serves both the repeat removal and
+    the per-bin aggregate, and a long series still spreads over many tasks.
+    """
     by = _cols(by)
-    b = F.floor(F.col(t) / F.lit(float(width)))
-    return (df.groupBy(*by, b.alias("_bin"))
+    df = df.withColumn("_bin", F.floor(F.col(t) / F.lit(float(width))))
+    if drop_repeats:
+        df = df.repartition(*by, "_bin").dropDuplicates([*by, "_bin", t])
+    return (df.groupBy(*by, "_bin")
             .agg(F.count(F.lit(1)).alias("samples"), *[F.avg(y).alias(f"{y}_mean") for y in ys])
             .withColumn("bin_start_s", F.col("_bin") * F.lit(float(width)))
             .drop("_bin"))

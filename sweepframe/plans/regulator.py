@@ -159,9 +159,14 @@ def recording_summary(samples: DataFrame) -> DataFrame:
 
 
 def downsample_series(samples: DataFrame, width: float = 0.5) -> DataFrame:
-    """Every recording reduced to one row per fixed-width time bin with a sample."""
-    clean = clean_regulator_samples(samples)
-    out = downsample(clean, "time_s", ["u_cap_v", "i_cap_a"], width, by=["recording_id"])
+    """Every recording reduced to one row per fixed-width time bin with a sample.
+
+    Repeated samples count once. One shuffle on (recording, bin) serves both
+    the repeat removal and the per-bin means, instead of deduplicating the
+    whole clean table first.
+    """
+    base = normalized_samples(samples).select("recording_id", "time_s", "u_cap_v", "i_cap_a")
+    out = downsample(base, "time_s", ["u_cap_v", "i_cap_a"], width, by=["recording_id"], drop_repeats=True)
     return out.select("recording_id", "bin_start_s", F.col("samples").cast("bigint").alias("samples"),
                       "u_cap_v_mean", "i_cap_a_mean")
 

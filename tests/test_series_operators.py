@@ -96,6 +96,20 @@ def test_downsample_bins(series):
     assert np.allclose(merged["y_mean_x"].astype(float), merged["y_mean_y"].astype(float), equal_nan=True)
 
 
+def test_downsample_drops_repeats_in_one_shuffle(series):
+    frame = downsample(series, "t", ["y"], 0.5, by=["k"], drop_repeats=True)
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    got = frame.toPandas()
+    pdf = pd.DataFrame(_series_rows(), columns=["k", "t", "y"]).drop_duplicates(["k", "t"])
+    pdf["bin"] = np.floor(pdf["t"] / 0.5) * 0.5
+    want = pdf.groupby(["k", "bin"]).agg(samples=("t", "size"), y_mean=("y", "mean")).reset_index()
+    merged = got.merge(want, left_on=["k", "bin_start_s"], right_on=["k", "bin"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert (merged["samples_x"] == merged["samples_y"]).all()
+    assert np.allclose(merged["y_mean_x"].astype(float), merged["y_mean_y"].astype(float), equal_nan=True)
+
+
 def test_interpolate_at_brackets_and_never_extrapolates(spark):
     # made-up points: group p brackets 5.0, group q only has points below it,
     # group r hits 5.0 exactly with a point above, group s has two y at the same x
