@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepframe.llm.language_id import fold, identify_languages, learn_languages
 from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.url_rules import UrlRule, judge_urls
 
@@ -36,3 +37,12 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
