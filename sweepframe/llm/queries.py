@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
 from sweepframe.llm.sharding import assign_shards
+from sweepframe.llm.token_counts import count_tokens
 from sweepframe.llm.url_rules import UrlRule, judge_urls
+from sweepframe.llm.word_bpe import encode_texts
 
 SHARDS = 24
 URL_RULES = [
@@ -23,6 +27,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents over 24 shards of equal row counts, with each row's place in its shard."""
     text = F.coalesce("text", F.lit(""))
@@ -46,3 +55,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and which exceed 1,024 tokens."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).drop("text")
+
+
+def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's word-end BPE ids and of the text decoded from them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file("word_bpe_49k.json"), digests=True).drop("text")
