@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
 from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.token_counts import count_tokens
+from sweepframe.llm.toxicity import learn_toxicity, score_toxicity
 from sweepframe.llm.url_rules import UrlRule, judge_urls
 from sweepframe.llm.word_bpe import encode_texts
 
@@ -67,3 +68,12 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's word-end BPE ids and of the text decoded from them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, tokenizer_file("word_bpe_49k.json"), digests=True).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = learn_toxicity(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
