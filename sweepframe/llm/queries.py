@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
 from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.token_counts import count_tokens
@@ -77,3 +78,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in phrases of ten words that a benchmark item also has."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read(spark, data_dir, "benchmark"), keep_text=False)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
