@@ -13,6 +13,7 @@ from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.token_counts import count_tokens
 from sweepframe.llm.toxicity import learn_toxicity, score_toxicity
 from sweepframe.llm.url_rules import UrlRule, judge_urls
+from sweepframe.llm.vector_search import top_matches
 from sweepframe.llm.word_bpe import encode_texts
 
 SHARDS = 24
@@ -87,3 +88,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector with all others."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = read(spark, data_dir, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return top_matches(rows, rows.where("id % 20 = 0"), 20).withColumnRenamed("id", "vec_id")
