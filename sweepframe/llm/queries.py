@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
+from sweepframe.llm.repeated_text import remove_repeated_passages
 from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.token_counts import count_tokens
 from sweepframe.llm.toxicity import learn_toxicity, score_toxicity
@@ -96,3 +97,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read(spark, data_dir, "embeddings").where(finite).select(
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     return top_matches(rows, rows.where("id % 20 = 0"), 20).withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
