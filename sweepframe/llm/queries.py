@@ -11,6 +11,7 @@ from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
 from sweepframe.llm.repeated_text import remove_repeated_passages
 from sweepframe.llm.sharding import assign_shards
+from sweepframe.llm.shingle_join import link_near_duplicates
 from sweepframe.llm.token_counts import count_tokens
 from sweepframe.llm.toxicity import learn_toxicity, score_toxicity
 from sweepframe.llm.url_rules import UrlRule, judge_urls
@@ -103,3 +104,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents linked by a Jaccard similarity of 0.9 over three-word shingles."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return link_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
