@@ -14,6 +14,7 @@ from sweepframe.llm.storage import stored
 from sweepframe.llm.text_blocks import LOWER_CODES, TextBlock, mix, prefix_sums, span_hashes, text_blocks, word_spans
 
 SLOTS, PAGE, SLOT_SHIFT = 1 << 20, 1 << 12, np.uint64(44)
+SHARED = 3
 SHORT_LIST = 40
 BLOCK = 1024
 SLICE = 4096
@@ -52,8 +53,8 @@ def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
-    """How many of a set's rarest shingles hold one in common with any set similar enough."""
-    return n + (-percent * n // 100) + 1
+    """How many of a set's rarest shingles hold ``SHARED`` in common with those of any set similar enough."""
+    return n + (-percent * n // 100) + SHARED
 
 
 def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -83,25 +84,26 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return total.ravel()
 
 
-def block_links(block: pa.Table, percent: int) -> pa.Table:
-    """Links within a block of sets, by the product of the incidence matrix with itself.
+def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links within a block of texts, by the product of their incidence matrix with itself.
 
-    The product is summed over slices of shingles. Each set is linked to the
-    smallest one it can reach inside the block, so the links are as few as the sets.
+    The product is summed over slices of shingles. Each text is linked to the
+    smallest node it can reach inside the block, so the links are as few as the texts.
     """
     nodes = block["node"].to_numpy()
-    sets = [np.frombuffer(s.as_py(), np.uint64) for s in block["shingles"]]
-    sizes = np.array([len(s) for s in sets])
-    own = np.repeat(np.arange(len(sets)), sizes)
+    found = [shingle_sets(texts, size) for texts in text_blocks(block["text"].combine_chunks())]
+    sets = [shingles for shingles, _ in found]
+    sizes = np.concatenate([np.diff(first) for _, first in found])
+    own = np.repeat(np.arange(len(nodes)), sizes)
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = seen[column] > 1
     own, column = own[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     own, column = own[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(nodes), len(nodes)), np.float32)
     for first in range(0, int(column.max(initial=-1)) + 1, SLICE):
         a, b = np.searchsorted(column, [first, first + SLICE])
-        part = np.zeros((len(sets), SLICE), np.float32)
+        part = np.zeros((len(nodes), SLICE), np.float32)
         part[own[a:b], column[a:b] - first] = 1
         common += part @ part.T
     linked = similar(common.astype(np.int64), sizes[:, None], sizes, percent)
@@ -124,10 +126,11 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     reach. Texts that are null or have no word have no shingle and are linked
     with nothing. A null key names a component only if it has no other.
 
-    Only a prefix of each set, its rarest shingles, enters the search. Equal
-    sets count once. Sets that share a prefix shingle with few others are
-    compared pair by pair; those under frequent ones form groups, which are
-    compared in blocks of ``BLOCK`` sets.
+    Equal sets count once. Only a prefix of each set, its rarest shingles, enters
+    the search: pairs whose sizes differ too much or whose prefixes share too few
+    shingles are out. Shingles in more than ``SHORT_LIST`` prefixes tie all
+    their sets together instead. The groups that remain are compared whole, in
+    blocks of ``BLOCK`` texts.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
     spark = docs.sparkSession
@@ -158,45 +161,25 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                    .withColumn("holders", holders).where("holders > 1"), "shared-shingles")
 
     short = lists.where(F.col("holders") <= SHORT_LIST).select("shingle", "node", "n")
+    fewest = F.least(F.lit(SHARED), F.ceil(percent * F.least("a.n", "b.n") / 100))
     pairs = (short.alias("a").join(short.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
                                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+             .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(F.count("*").alias("shared"), F.first(fewest).alias("fewest"))
+             .where("shared >= fewest").select("a", "b"))
     long = lists.where(F.col("holders") > SHORT_LIST)
     leader = long.groupBy("shingle").agg(F.min("node").alias("leader"))
-    groups = connected_components(long.join(leader, "shingle").select("node", "leader"))
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct()
+    groups = connected_components(pairs.unionByName(long.join(leader, "shingle").select(F.col("node").alias("a"), F.col("leader").alias("b"))))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                shingles, first = shingle_sets(block, size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["node"].slice(block.first, block.rows), pa.array([shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])])],
-                    names=["node", "shingles"])
-
-    wanted = lists.select("node", "doc", "row").distinct()
-    found = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"])).select("node", "text")
-                   .mapInArrow(sets, "node long, shingles binary"), "shingle-sets")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = [[np.frombuffer(s.as_py(), np.uint64) for s in batch[c]] for c in ("set_a", "set_b")]
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*both)], np.int64)
-            a, b = (np.array([len(s) for s in side], np.int64) for side in both)
-            yield batch.select(["a", "b"]).filter(pa.array(similar(common, a, b, percent)))
-
-    links = (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-             .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct()
     parts = members.groupBy("root").agg(
         F.when(F.count("*") <= BLOCK, 1).otherwise(F.ceil(F.count("*") * 2 / BLOCK)).alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    blocks = (members.join(parts, "root").withColumn("own", own)
+    wanted = (members.join(parts, "root").join(lists.select("node", "doc", "row").distinct(), "node")
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts"))))
+    blocks = (texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"]))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .where("parts = 1 or own != other")
-              .select("node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .join(found, "node"))
-    links = links.unionByName(blocks.groupBy("root", "i", "j").applyInArrow(lambda block: block_links(block, percent), "a long, b long"))
+              .select("node", "text", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    links = blocks.groupBy("root", "i", "j").applyInArrow(lambda block: block_links(block, size, percent), "a long, b long")
 
     linked = connected_components(links)
     names = nodes.select("node", F.col("first.doc").alias("doc")).join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
