@@ -92,11 +92,12 @@ def marks(batch: pa.RecordBatch, block: TextBlock, length: int, owner: np.ndarra
     repeated = earliest_only(parts, place[owner], start)
     by, first, end = merged(owner[repeated], start[repeated], last[repeated] + length)
     left = ~repeated
-    spread = mix(row[by].astype(np.uint64) + first.astype(np.uint64)).astype(np.int64)
+    spread = mix(mix(doc[by].astype(np.uint64)) + row[by].astype(np.uint64) + first.astype(np.uint64)).astype(np.int64)
     owners = np.concatenate([owner[left], by])
     return pa.RecordBatch.from_arrays([
         pa.array(np.concatenate([names[left].astype(np.int64), spread])),
-        pa.array(np.concatenate([parts[left].astype(np.int64), np.zeros(len(by), np.int64)]), mask=np.arange(len(owners)) >= left.sum()),
+        pa.array(np.concatenate([parts[left].astype(np.int64) if parts is not names else np.zeros(left.sum(), np.int64), np.zeros(len(by), np.int64)]),
+                 mask=np.arange(len(owners)) >= left.sum()),
         pa.array(doc[owners]), pa.array(row[owners]),
         pa.array(np.concatenate([start[left], first])), pa.array(np.concatenate([last[left] + length, end]))],
         names=["name", "part", "doc", "row", "start", "end"])
@@ -124,7 +125,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     Columns of the same names are replaced.
     """
     anchor = min(anchor, length)
-    identity = {"doc": F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63)), "row": F.xxhash64(text)}
+    number = F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63))
+    # Only keys that repeat need the hash; it would be a fifth of all that is shuffled.
+    repeats = docs.groupBy(number.alias("doc")).count().where("count > 1").limit(1).count()
+    identity = {"doc": number, "row": F.xxhash64(text) if repeats else F.lit(0).cast("long")}
     texts = docs.select(*[v.alias(k) for k, v in identity.items()], F.coalesce(text, F.lit("")).alias("text"))
 
     def units(batch: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
@@ -155,7 +159,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     unsettled = judged.where("not repeated").groupBy("doc", "row").agg(F.collect_set(F.struct("start", "end")).alias("open"))
     single = (texts.join(unsettled, ["doc", "row"]).select("doc", "row", "text", "open").mapInArrow(over_blocks(windows), MARKS)
               .withColumn("repeated", F.col("part").isNull() | (place > F.first(place).over(Window.partitionBy("name").orderBy("doc", "row", "start")))))
-    ranges = judged.unionByName(single.select("doc", "row", "start", "end", "repeated")).where("repeated")
+    single = stored(single.where("repeated").select("doc", "row", "start", "end", "repeated"), "repeated-windows")
+    ranges = judged.where("repeated").unionByName(single)
     cuts = ranges.groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("_cuts"))
 
     added = ["n_bytes", "n_removed", "n_spans", "kept"]

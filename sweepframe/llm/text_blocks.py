@@ -56,7 +56,7 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 def powers(name: str, factor: np.uint64, n: int) -> np.ndarray:
     """1, factor, factor squared and so on, modulo 2 ** 64."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), factor, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)
