@@ -10,6 +10,8 @@ from .numbers import col_of, strip_ws
 # Variant type names that hold a JSON number.
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
+END_MARK = "end of the parsed text"
+
 
 def strip_fences(body: Column | str) -> Column:
     """Remove every ```json and ``` marker and trim the rest."""
@@ -19,13 +21,14 @@ def strip_fences(body: Column | str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """The text as a variant when it is exactly one JSON object, else NULL.
 
-    The text is parsed inside brackets and must yield a one-element array whose
-    element is an object, which rejects trailing content after the object.
+    The text is parsed as the first of two array elements. The second is an end
+    mark, which the parser only reaches if nothing else follows the object. An
+    object that repeats a key is refused.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{END_MARK}"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    ok = F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    ok = F.schema_of_variant(first).startswith("OBJECT") & (second == END_MARK)
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 

@@ -82,15 +82,17 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-# Fixed-point type for exact sums of measurements (12 decimals, up to 10^26).
-EXACT = "decimal(38,12)"
+def _fixed_point(total, c: Column) -> Column:
+    """An aggregate in fixed point (12 decimals), or in floating point if a value doesn't fit."""
+    exact = c.try_cast("decimal(38,12)")
+    return F.when(F.count(exact) == F.count(c), total(exact).cast("double")).otherwise(total(c))
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum in fixed point, so the result does not depend on partitioning or row order."""
-    return F.sum(col_of(c).cast(EXACT)).cast("double")
+    """Sum that doesn't depend on the order of rows, so a total that ends in a half always rounds alike."""
+    return _fixed_point(F.sum, col_of(c))
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean in fixed point, so the result does not depend on partitioning or row order."""
-    return F.avg(col_of(c).cast(EXACT)).cast("double")
+    """Mean that doesn't depend on the order of rows."""
+    return _fixed_point(F.avg, col_of(c))

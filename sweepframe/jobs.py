@@ -354,6 +354,22 @@ def load_hydrogen_workbooks(spark: SparkSession, data_dir: str, target: str | No
     return loaders.load_hydrogen_workbooks(_cells(spark, data_dir), out)
 
 
+def load_production_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Production-round sheets into typed batch and workstation tables, times in minutes."""
+    out = target or new_output_dir(spark, "production_workbooks")
+    return loaders.load_production_workbooks(_cells(spark, data_dir), out)
+
+
+def electrolyzer_load_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faradaic efficiency against current across each test's loads, as a fitted line."""
+    return hydrogen.electrolyzer_load_curve_fit(_t(spark, data_dir, "bench_samples"), _t(spark, data_dir, "electrolyzer_load_samples"))
+
+
+def pv_temperature_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of voltage and peak power with module temperature per campaign."""
+    return pv.pv_temperature_coefficients(_t(spark, data_dir, "pv_temperature_sweeps"))
+
+
 def battery_analysis_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The four battery analyses over all tests, each stored as its own table."""
     out = target or new_output_dir(spark, "battery_suite")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import exact_avg, parse_embedded_number, rejected, rnd
+from ..functions.numbers import parse_embedded_number, rejected, rnd
 from ..operators.fits import fit_exponential_decay, linear_fit_aggs, sample_fitted_curve
 from ..operators.series import chunk_summaries, combine_chunk_summaries
 from ..sources.tables import check_constraints
@@ -33,7 +33,7 @@ def electrolyzer_metrics(samples: DataFrame) -> DataFrame:
     """Unrounded electrolyzer figures per (test_id, load_ohm)."""
     runs = dedupe_bench(samples.where(F.col("run_kind") == "electrolyzer_run"))
     agg = runs.groupBy("test_id", "load_ohm").agg(
-        (exact_avg("current_ma") / 1000.0).alias("i"),
+        (F.avg("current_ma") / 1000.0).alias("i"),
         F.max("time_s").alias("t"),
         F.max("h2_volume_ml").alias("v"),
         F.max(F.when(F.col("time_s") == 30.0, F.col("voltage_v"))).alias("u"))
@@ -196,3 +196,18 @@ def check_bench_constraints(samples: DataFrame) -> DataFrame:
         samples, ["test_id", "run_kind", "run_no", "time_s"],
         not_null={"not_null_phase": (F.col("run_kind") == "cycle_test") & phase.isNull()},
         checks={"check_phase": phase.isNotNull() & ~phase.isin("discharge", "charge")})
+
+
+def electrolyzer_load_curve_fit(samples: DataFrame, further_loads: DataFrame) -> DataFrame:
+    """Faradaic efficiency against mean current over each test's loads, as a least-squares line.
+
+    Every load counts once, however many samples it has. Efficiencies above 100 % stay.
+    """
+    bench = dedupe_bench(samples.where(F.col("run_kind") == "electrolyzer_run"))
+    columns = ["test_id", "load_ohm", "time_s", "current_ma", "h2_volume_ml"]
+    runs = bench.select(*columns).unionByName(further_loads.distinct().select(*columns)).where("load_ohm is not null")
+    loads = runs.groupBy("test_id", "load_ohm").agg(F.avg("current_ma").alias("i"), F.max("time_s").alias("t"), F.max("h2_volume_ml").alias("v"))
+    expected = 2.0 * MOLAR_VOLUME_L * 1000.0 * (F.col("i") / 1000.0) * F.col("t") / (2.0 * FARADAY)
+    used = loads.withColumn("efficiency", F.try_divide(100.0 * F.col("v"), expected)).where("efficiency is not null")
+    fit = used.groupBy("test_id").agg(*linear_fit_aggs(F.col("efficiency"), F.col("i")))
+    return fit.select("test_id", F.col("points").alias("loads"), F.col("slope").alias("slope_pct_per_ma"), F.col("intercept").alias("intercept_pct"))

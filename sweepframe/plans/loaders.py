@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.labels import BATTERY_LABELS, map_label
-from ..functions.numbers import PLAIN_DECIMAL, decimal_comma_text, parse_decimal
+from ..functions.labels import BATTERY_LABELS, TOPOLOGIES, map_label
+from ..functions.numbers import PLAIN_DECIMAL, decimal_comma_text, parse_decimal, parse_embedded_number
 from ..sources import layouts
 from ..sources.layouts import extract_key_values, sheet_cells, strip_xlsx
 from ..sources.store import read_table_at, replace_table, upsert
@@ -170,12 +170,10 @@ def load_battery_workbooks(cells: DataFrame, target: str) -> DataFrame:
 
 # Hydrogen, fuel-cell and transient workbooks
 
-HYDROGEN_PREFIX = "hydrogen_"
-REGULATOR_PREFIX = "regulators_"
+HYDROGEN_SHEET = "Tabelle1"
 REGULATOR_MARKER = "t / s"
 REGULATOR_HEADER_ROW = 2
 REGULATOR_FIELDS = ["time_s", "i_in_a", "u_in_v", "i_cap_a", "u_cap_v"]
-REGULATOR_LABELS = ["Series Regulator", "Shunt Regulator", "PWM", "Shunt Regulator + Load", "MPP + Shunt"]
 
 # Hydrogen lab sheet ranges: (first row, last row, {column: name}, column that must be present or None).
 HYDROGEN_RANGES = {
@@ -195,19 +193,19 @@ BURNER_CELLS = {"pem_block_weighing": ((34, 8), (35, 8)), "sofc_burner": ((59, 8
 def regulator_blocks(cells: DataFrame) -> DataFrame:
     """Side-by-side regulator recordings found by their 't / s' header.
 
-    Blocks are five columns wide and labelled left to right; surplus blocks are
-    dropped. A block ends at its first empty time cell.
+    Blocks are five columns wide and labelled left to right; further ones have no
+    topology. Every row with a time is kept; ``after_gap`` marks those below the
+    first empty time cell of their block.
     """
-    reg = sheet_cells(cells, None, REGULATOR_PREFIX)
-    markers = reg.where((F.col("row_no") == REGULATOR_HEADER_ROW) & (F.col("text") == REGULATOR_MARKER))
+    markers = cells.where((F.col("row_no") == REGULATOR_HEADER_ROW) & (F.col("text") == REGULATOR_MARKER))
     w = Window.partitionBy("file", "sheet").orderBy("col_no")
     markers = markers.select("file", "sheet", F.col("col_no").alias("block_col"),
-                             F.row_number().over(w).alias("block_no")).where(F.col("block_no") <= len(REGULATOR_LABELS))
-    labels = F.element_at(F.array(*[F.lit(x) for x in REGULATOR_LABELS]), F.col("block_no").cast("int"))
+                             F.row_number().over(w).alias("block_no"))
+    labels = F.get(F.array(*[F.lit(x) for x in TOPOLOGIES]), F.col("block_no") - 1)
     fields = markers.select("file", "sheet", "block_no", labels.alias("topology"),
                             F.posexplode(F.array(*[F.lit(f) for f in REGULATOR_FIELDS])).alias("k", "field"),
                             "block_col").withColumn("col_no", F.col("block_col") + F.col("k"))
-    body = reg.where(F.col("row_no") > REGULATOR_HEADER_ROW).select(
+    body = cells.where(F.col("row_no") > REGULATOR_HEADER_ROW).select(
         "file", "sheet", "col_no", "row_no", F.when(F.col("kind") == "number", F.col("num")).alias("v"))
     tagged = body.join(fields, ["file", "sheet", "col_no"])
     rows = tagged.groupBy("file", "sheet", "block_no", "topology", "row_no").agg(
@@ -216,13 +214,21 @@ def regulator_blocks(cells: DataFrame) -> DataFrame:
     timed = rows.where(F.col("_has_time") > 0)
     wb_ = Window.partitionBy("file", "sheet", "block_no").orderBy("row_no")
     timed = timed.withColumn("_rn", F.row_number().over(wb_))
-    kept = timed.where(F.col("row_no") - REGULATOR_HEADER_ROW == F.col("_rn"))
-    return kept.select("file", "topology", *REGULATOR_FIELDS)
+    after_gap = F.col("row_no") - REGULATOR_HEADER_ROW != F.col("_rn")
+    return timed.select("file", "sheet", "block_no", "row_no", "topology", *REGULATOR_FIELDS, after_gap.alias("after_gap"))
+
+
+def hydrogen_cells(cells: DataFrame) -> DataFrame:
+    """Lab sheets of hydrogen workbooks, known by the burner weighing typed beside the fuel-cell run."""
+    sheet = sheet_cells(cells, HYDROGEN_SHEET)
+    row, col = BURNER_CELLS["sofc_burner"][0]
+    known = sheet.where((F.col("row_no") == row) & (F.col("col_no") == col) & (F.col("kind") == "text")).select("file").distinct()
+    return sheet.join(known, "file", "left_semi")
 
 
 def hydrogen_tables(cells: DataFrame) -> dict[str, DataFrame]:
     """The nine hydrogen, fuel-cell and transient tables, keyed by file."""
-    h = sheet_cells(cells, None, HYDROGEN_PREFIX)
+    h = hydrogen_cells(cells)
     num = F.when(F.col("kind") == "number", F.col("num"))
     out: dict[str, DataFrame] = {}
     el = []
@@ -242,8 +248,8 @@ def hydrogen_tables(cells: DataFrame) -> dict[str, DataFrame]:
     burner = []
     for label, ((rb, cb), (ra, ca)) in BURNER_CELLS.items():
         r = layouts.extract_named_cells(h, {"before": (rb, cb), "after": (ra, ca)})
-        burner.append(r.select("file", F.lit(label).alias("label"), F.col("before").alias("before_text"),
-                               F.col("after").alias("after_text")))
+        burner.append(r.select("file", F.lit(label).alias("label"), parse_embedded_number("before").alias("before_g"),
+                               parse_embedded_number("after").alias("after_g")))
     out["burner_mass"] = burner[0].unionByName(burner[1])
     out["cap_discharge"] = wb.extract_header_table(cells).select(
         "file", "run", "time_s", "current_a", "voltage_v")
@@ -263,3 +269,48 @@ def load_hydrogen_workbooks(cells: DataFrame, target: str) -> DataFrame:
     for a in audits[1:]:
         out = out.unionByName(a)
     return out
+
+
+# Production rounds
+
+# First cells, as (row, column), from which each field runs down; round 3 sheets have another layout than round 1.
+BATCH_CELLS = {1: {"cycle_min": (29, 4), "waiting_min": (29, 10), "processing_min": (42, 4)},
+               3: {"cycle_min": (26, 3), "waiting_min": (26, 11), "processing_min": (45, 3)}}
+STATION_CELLS = {1: {"operation_min": (29, 16), "available_min": (42, 10), "idle_min": (42, 16)},
+                 3: {"operation_min": (45, 19), "available_min": (45, 11), "idle_min": (26, 19)}}
+STATIONS = ["Storage", "A1", "A2", "A3", "Refining", "Quality Check", "Rework"]
+BATCHES = 8
+
+
+def production_sheets(cells: DataFrame) -> dict[int, DataFrame]:
+    """Cells of the round 1 and round 3 sheets; a plain 'Sheet1' counts if the stations' first time is a duration."""
+    sheet = sheet_cells(cells, "Sheet1")
+    row, col = STATION_CELLS[3]["available_min"]
+    timed = sheet.where((F.col("row_no") == row) & (F.col("col_no") == col) & F.col("kind").isin("number", "duration"))
+    return {1: sheet_cells(cells, "Round 1"), 3: sheet.join(timed.select("file").distinct(), "file", "left_semi")}
+
+
+def production_tables(cells: DataFrame) -> dict[str, DataFrame]:
+    """Batch and workstation records of every production workbook, with times in minutes."""
+    minutes = F.when(F.col("kind").isin("number", "duration"), F.bround(F.col("num") * 1440, 3))
+    tables: dict[str, DataFrame] = {}
+    for name, layout, length in (("batch", BATCH_CELLS, BATCHES), ("workstation", STATION_CELLS, len(STATIONS))):
+        for round_no, sheet in production_sheets(cells).items():
+            blocks = layouts.extract_offset_blocks(sheet, layout[round_no], length, {"min": minutes})
+            item = F.col("offset") + 1 if name == "batch" else F.get(F.array(*map(F.lit, STATIONS)), F.col("offset"))
+            rows = blocks.select("file", F.lit(round_no).cast("bigint").alias("round"), item.alias(name),
+                                 *[F.col(f"{field}_min").alias(field) for field in layout[round_no]])
+            tables[name] = tables[name].unionByName(rows) if name in tables else rows
+    return tables
+
+
+def load_production_workbooks(cells: DataFrame, target: str) -> DataFrame:
+    """Write the batch and workstation tables below ``target``; returns the records of both in one table."""
+    written = []
+    for name, rows in production_tables(cells).items():
+        replace_table(rows, f"{target}/{name}", ["file", "round", name])
+        stored = read_table_at(cells.sparkSession, f"{target}/{name}")
+        written.append(stored.withColumnRenamed(name, "item").withColumns(
+            {"item": F.col("item").cast("string"), "table_name": F.lit(name)}))
+    fields = [*BATCH_CELLS[1], *STATION_CELLS[1]]
+    return written[0].unionByName(written[1], allowMissingColumns=True).select("file", "round", "table_name", "item", *fields)

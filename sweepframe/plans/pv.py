@@ -93,3 +93,22 @@ def validate_against_instrument(points: DataFrame, sweeps: DataFrame, tol_pct: f
     dev = F.try_divide(100.0 * (F.col("recomputed") - F.col("instrument")), F.col("instrument"))
     return pairs.withColumn("deviation_pct", dev).withColumn(
         "within", F.when(F.col("deviation_pct").isNotNull(), F.abs(F.col("deviation_pct")) <= tol_pct))
+
+
+def pv_temperature_coefficients(sweeps: DataFrame) -> DataFrame:
+    """Change of open-circuit voltage and peak power per degree, fitted over each campaign's temperature series.
+
+    Percentages relate to the fitted value at 25 degrees.
+    """
+    measured = F.filter("points", lambda p: p["voltage_v"].isNotNull())
+    figures = sweeps.select("campaign_id", "module_temp_c", F.array_max(F.transform(measured, lambda p: p["voltage_v"])).alias("voc"),
+                            F.array_max(F.transform(measured, lambda p: -p["voltage_v"] * p["current_a"])).alias("pmax"))
+    used = figures.dropna(subset=["module_temp_c", "voc", "pmax"])
+    fit = used.groupBy("campaign_id").agg(*linear_fit_aggs(F.col("voc"), F.col("module_temp_c"), "voc_"),
+                                          *linear_fit_aggs(F.col("pmax"), F.col("module_temp_c"), "pmax_"))
+
+    def percent(name: str) -> F.Column:
+        return F.try_divide(100.0 * F.col(f"{name}_slope"), F.col(f"{name}_intercept") + 25.0 * F.col(f"{name}_slope"))
+
+    return fit.select("campaign_id", F.col("voc_points").alias("sweeps"), F.col("voc_slope").alias("voc_slope_v_per_k"),
+                      percent("voc").alias("voc_pct_per_k"), F.col("pmax_slope").alias("pmax_slope_w_per_k"), percent("pmax").alias("pmax_pct_per_k"))

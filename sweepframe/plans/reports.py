@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -20,13 +21,6 @@ RETENTION_KEY = "capacity_retention_pct"
 VOLTAGE_RANGE = (0.5, 1000.0)
 RETENTION_RANGE = (0.0, 120.0)
 
-_KEY = r'"(?:[^"\\]|\\.)*_V(?:[^"\\]|\\.)*":'
-_NUMBER = r"-?[0-9][0-9.]*(?:[eE][+-]?[0-9]+)?"
-# A number that is the value of a key containing '_V', at any depth of the compact JSON text.
-VOLTAGE_VALUE = _KEY + "(" + _NUMBER + ")"
-# A flat array of numbers under such a key.
-VOLTAGE_ARRAY = _KEY + r"\[(" + _NUMBER + r"(?:," + _NUMBER + r")*)\]"
-
 REPORT_RESPONSE_SCHEMA = T.StructType([
     T.StructField("provider", T.StringType()), T.StructField("doc_ref", T.StringType()),
     T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
@@ -69,16 +63,30 @@ def structure_reports(responses: DataFrame) -> DataFrame:
         _measures(v).alias("measures"))
 
 
-def _voltages(v: Column) -> Column:
-    """Every number under a key containing '_V', nested ones included, as doubles."""
-    text = F.to_json(v)
-    direct = F.regexp_extract_all(text, F.lit(VOLTAGE_VALUE), 1)
-    arrays = F.regexp_extract_all(text, F.lit(VOLTAGE_ARRAY), 1)
-    from_arrays = F.flatten(F.transform(arrays, lambda s: F.split(s, ",")))
-    return F.transform(F.concat(direct, from_arrays), lambda s: s.try_cast("double"))
+@F.pandas_udf(T.BooleanType())
+def _implausible_voltage(bodies: pd.Series) -> pd.Series:
+    """Whether a number under a key containing '_V', at any depth, is out of range.
+
+    No built-in function walks JSON to any depth.
+    """
+    lo, hi = VOLTAGE_RANGE
+
+    def implausible(body: str | None) -> bool:
+        left = [(json.loads(body), False)] if body else []
+        while left:
+            value, voltage = left.pop()
+            if isinstance(value, dict):
+                left += [(x, voltage or "_V" in k) for k, x in value.items()]
+            elif isinstance(value, list):
+                left += [(x, voltage) for x in value]
+            elif voltage and isinstance(value, (int, float)) and not isinstance(value, bool) and not lo <= value <= hi:
+                return True
+        return False
+
+    return bodies.map(implausible)
 
 
-def quality_rules(v: Column) -> Column:
+def quality_rules(v: Column, bad_voltage: Column) -> Column:
     """Array of (rule, state, count) structs for one parsed report."""
     def rule(name: str, state: Column, count: Column | None = None) -> Column:
         return F.struct(F.lit(name).alias("rule"), state.alias("state"),
@@ -88,8 +96,6 @@ def quality_rules(v: Column) -> Column:
         s = string_field(v, key)
         return F.when(s.isNotNull() & (s != ""), F.lit("pass")).otherwise(F.lit("fail"))
 
-    lo, hi = VOLTAGE_RANGE
-    bad_voltage = F.exists(_voltages(v), lambda x: x.isNull() | (x < lo) | (x > hi))
     ret = field(v, RETENTION_KEY)
     ret_ok = (F.schema_of_variant(ret) == "VOID") | (
         is_number(ret) & F.try_variant_get(ret, "$", "double").between(*RETENTION_RANGE))
@@ -106,16 +112,23 @@ def quality_rules(v: Column) -> Column:
     return F.filter(F.array(*rules), lambda r: r.isNotNull())
 
 
+def judged_reports(responses: DataFrame) -> DataFrame:
+    """Report answers with ``_v`` and ``_rules``, the states of all rules."""
+    p = parsed_reports(responses)
+    text = F.to_json("_v")
+    p = p.withColumn("_bad_voltage", _implausible_voltage(F.when(text.contains("_V"), text)))
+    return p.withColumn("_rules", quality_rules(F.col("_v"), F.col("_bad_voltage")))
+
+
 def check_report_quality(responses: DataFrame) -> DataFrame:
     """One row per parsed report and rule with a pass, warn or fail state."""
-    p = parsed_reports(responses).where(F.col("_v").isNotNull())
-    return p.select("response_id", F.inline(quality_rules(F.col("_v"))))
+    return judged_reports(responses).where(F.col("_v").isNotNull()).select("response_id", F.inline("_rules"))
 
 
 def report_screening(responses: DataFrame) -> DataFrame:
     """A verdict per report answer: fail when unparsable or any rule fails, else warn, else pass."""
-    p = parsed_reports(responses)
-    states = F.transform(quality_rules(F.col("_v")), lambda r: r["state"])
+    p = judged_reports(responses)
+    states = F.transform("_rules", lambda r: r["state"])
     parsed = F.col("_v").isNotNull()
     fails = F.when(parsed, F.size(F.filter(states, lambda s: s == "fail"))).otherwise(0).cast("bigint")
     warns = F.when(parsed, F.size(F.filter(states, lambda s: s == "warn"))).otherwise(0).cast("bigint")

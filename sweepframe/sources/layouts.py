@@ -133,16 +133,15 @@ def extract_key_values(cells: DataFrame, key_col: int, value_col: int, keys: Seq
     """Label/value pairs on one row become one wide record per file.
 
     Only listed labels (exact text) whose value cell is a number count; the
-    highest row wins; an absent label gives NULL.
+    highest row wins; an absent label gives NULL. Every file of ``cells`` has a
+    record, also one without any pair.
     """
     key = list(key)
-    labels = (cells.where((F.col("col_no") == key_col) & F.col("text").isin(list(keys)))
-              .select(*key, "sheet", "row_no", F.col("text").alias("_label")))
-    values = (cells.where((F.col("col_no") == value_col) & (F.col("kind") == "number"))
-              .select(*key, "sheet", "row_no", F.col("num").alias("_value")))
-    pairs = labels.join(values, [*key, "sheet", "row_no"])
-    aggs = [F.max_by(F.col("_value"), F.when(F.col("_label") == k, F.col("row_no"))).alias(k) for k in keys]
-    return pairs.groupBy(*key).agg(*aggs)
+    label = F.when((F.col("col_no") == key_col) & F.col("text").isin(list(keys)), F.col("text"))
+    value = F.when((F.col("col_no") == value_col) & (F.col("kind") == "number"), F.col("num"))
+    rows = cells.groupBy(*key, "sheet", "row_no").agg(F.max(label).alias("_label"), F.max(value).alias("_value"))
+    aggs = [F.max_by("_value", F.when((F.col("_label") == k) & F.col("_value").isNotNull(), F.col("row_no"))).alias(k) for k in keys]
+    return rows.groupBy(*key).agg(*aggs)
 
 
 def keep_numeric_rows(cells: DataFrame, first_row: int, columns: dict[int, str],

@@ -137,10 +137,15 @@ def workbook_cells(name: str, content: bytes, sheets: Sequence[str] | None = Non
             if sheets is not None and sheet not in sheets:
                 continue
             with zf.open(path) as fh:
-                for _, el in ET.iterparse(fh, events=("end",)):
-                    if el.tag != f"{_NS}c":
+                row = col = 0
+                for event, el in ET.iterparse(fh, events=("start", "end")):
+                    if event == "start" and el.tag == f"{_NS}row":
+                        row, col = int(el.get("r", row + 1)), 0
+                    if event == "start" or el.tag != f"{_NS}c":
                         continue
-                    cell = _decode_cell(el, strings, styles)
+                    # A cell without an address follows the one before it.
+                    row, col = _address(el, row, col + 1)
+                    cell = _decode_cell(el, row, col, strings, styles)
                     el.clear()
                     if cell is None:
                         continue
@@ -148,11 +153,13 @@ def workbook_cells(name: str, content: bytes, sheets: Sequence[str] | None = Non
                     yield (name, sheet, row, col, kind, num, text)
 
 
-def _decode_cell(el, strings: list[str], styles: list[str | None]):
+def _address(el, row: int, col: int) -> tuple[int, int]:
+    """A cell's own row and column, or the given ones if it names none."""
     m = _REF.fullmatch(el.get("r", ""))
-    if m is None:
-        return None
-    col, row = column_number(m.group(1)), int(m.group(2))
+    return (int(m.group(2)), column_number(m.group(1))) if m else (row, col)
+
+
+def _decode_cell(el, row: int, col: int, strings: list[str], styles: list[str | None]):
     t = el.get("t", "n")
     v = el.find(f"{_NS}v")
     if t == "inlineStr":
