@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 
 from sweepframe.llm.text_blocks import TextBlock, map_blocks
 
-KEPT_STRETCHES = 400_000
-TREE_CELLS = 1 << 20
+KEPT_WORDS = 500_000
+TREE_CELLS = 1 << 16
 NONE = np.iinfo(np.int64).max
-PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+
+# Texts of these characters alone are in normal form C, so lower case and this pattern split them as the tokenizer does.
+PLAIN_TEXT = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte value in a byte-level vocabulary: its own if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(value if value in printable else next(others)) for value in range(256)]
 
 
 class Encoded(NamedTuple):
-    """Tokens of a stretch of text: ids and token strings, each joined by spaces."""
+    """Tokens of a word or text: ids and token strings, each joined by spaces."""
 
     ids: str
     tokens: str
@@ -40,13 +50,15 @@ class WordBpe:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.token_of = {i: t for t, i in (self.vocab | self.added).items()}
+        characters = byte_characters()
+        self.symbol = np.array([self.vocab[c] for c in characters])
+        self.last_symbol = np.array([self.vocab[c + self.suffix] for c in characters])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([self.vocab[a] << 32 | self.vocab[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([self.vocab[a + b] for a, b in pairs], np.int64)
-        self.words: dict[str, Encoded] = {}
-        self.stretches: dict[str, Encoded] = {}
+        self.words: dict[str | int, Encoded] = {}  # added tokens stand under their id
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of merging each pair of symbols; NONE where they don't merge."""
@@ -105,56 +117,53 @@ class WordBpe:
         return symbols
 
     def encode_words(self, words: list[str]) -> None:
-        """Remember the tokens of words given in byte-level characters."""
-        by_width: dict[int, list[str]] = {}
-        for word in words:
-            by_width.setdefault(max(2, 1 << (len(word) - 1).bit_length()), []).append(word)
-        for width, same in by_width.items():
+        """Remember the tokens of words, those of similar length merged together."""
+        coded = [word.encode() for word in words]
+        lengths = np.array([len(c) for c in coded], np.int64)
+        widths = 2 ** np.ceil(np.log2(lengths.clip(min=2))).astype(np.int64)
+        for width in np.unique(widths).tolist():
+            same = np.flatnonzero(widths == width)
             step = max(1, TREE_CELLS // width)
             for first in range(0, len(same), step):
                 part = same[first:first + step]
+                size = lengths[part]
+                data = np.frombuffer(b"".join([coded[i] for i in part]), np.uint8)
                 symbols = np.full((len(part), width), -1, np.int64)
-                lengths = np.array([len(w) for w in part])
-                symbols[np.arange(width) < lengths[:, None]] = [
-                    self.vocab[c] for w in part for c in (*w[:-1], w[-1] + self.suffix)]
-                for word, row in zip(part, self.merge(symbols).tolist()):
-                    ids = [i for i in row if i >= 0]
-                    self.words[word] = self.joined(ids)
-
-    def joined(self, ids: list[int]) -> Encoded:
+                symbols[np.arange(width) < size[:, None]] = self.symbol[data]
+                symbols[np.arange(len(part)), size - 1] = self.last_symbol[data[np.cumsum(size) - 1]]
+                merged = self.merge(symbols)
+                left = merged >= 0
+                ids = merged[left].tolist()
+                at = 0
+                for i, n in zip(part.tolist(), left.sum(1).tolist()):
+                    self.words[words[i]] = self.named(ids[at:at + n])
+                    at += n
+
+    def named(self, ids: list[int]) -> Encoded:
         return Encoded(" ".join(map(str, ids)), " ".join([self.token_of[i] for i in ids]), len(ids))
 
-    def words_of(self, stretch: str) -> list[str]:
-        """Words of a stretch, after normalisation, in byte-level characters; added tokens stay whole."""
-        if stretch.isascii() and not (self.added_pattern and "<" in stretch):
-            return [w for w in PLAIN.findall(stretch.lower()) if w.isprintable()] if stretch.isprintable() else self.split(stretch)
-        words = []
-        for i, part in enumerate(self.added_pattern.split(stretch) if self.added_pattern else [stretch]):
-            words += [part] if i % 2 else self.split(part)
-        return words
-
-    def split(self, part: str) -> list[str]:
-        normal = self.text_rules.normalizer.normalize_str(part) if part else ""
-        return [w for w, _ in self.text_rules.pre_tokenizer.pre_tokenize_str(normal)] if normal else []
+    def words_of(self, text: str) -> list[str | int]:
+        """Words of a whole text after normalisation; an added token inside it is given by its id."""
+        if self.added_pattern and self.added_pattern.search(text):
+            parts = self.added_pattern.split(text)
+            return [w for i, part in enumerate(parts) for w in ([self.added[part]] if i % 2 else self.words_of(part))]
+        if PLAIN_TEXT.fullmatch(text):
+            return PLAIN_WORD.findall(text.lower())
+        normal = self.text_rules.normalizer.normalize_str(text)
+        return [normal[a:b] for _, (a, b) in self.text_rules.pre_tokenizer.pre_tokenize_str(normal)] if normal else []
 
     def encode(self, texts: list[str]) -> list[Encoded]:
-        """Tokens of whole texts, each distinct stretch between spaces and each distinct word only once."""
-        if len(self.stretches) > KEPT_STRETCHES:
-            self.stretches.clear()
+        """Tokens of whole texts; each distinct word is merged only once."""
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        split = [text.split(" ") for text in texts]
-        new = [(s, self.words_of(s)) for s in set().union(*split) if s not in self.stretches]
-        for token, i in self.added.items():
-            self.words[token] = self.joined([i])
-        self.encode_words(list({w for _, words in new for w in words if w not in self.words}))
-        for stretch, words in new:
-            found = [self.words[w] for w in words]
-            self.stretches[stretch] = found[0] if len(found) == 1 else Encoded(
-                " ".join([f.ids for f in found]), " ".join([f.tokens for f in found]), sum(f.n for f in found))
+        for i in self.added.values():
+            self.words[i] = self.named([i])
+        split = [self.words_of(text) for text in texts]
+        self.encode_words([w for w in set().union(*split) if w not in self.words])
         out = []
-        for stretches in split:
-            found = [f for f in map(self.stretches.__getitem__, stretches) if f.n]
-            out.append(Encoded(" ".join([f.ids for f in found]), " ".join([f.tokens for f in found]), sum([f.n for f in found])))
+        for words in split:
+            ids, tokens, counts = zip(*map(self.words.__getitem__, words)) if words else ((), (), ())
+            out.append(Encoded(" ".join(ids), " ".join(tokens), sum(counts)))
         return out
 
 
