@@ -337,7 +337,7 @@ def upsert_pv_measurements(spark: SparkSession, data_dir: str, target: str | Non
     sweeps = _t(spark, data_dir, "pv_sweeps")
     stored = sweeps.select(*loaders.PV_SUMMARY_COLUMNS)
     from .sources.store import replace_table
-    replace_table(stored, out, ["dataset"])
+    replace_table(stored, out)
     batch = loaders.pv_summaries(_cells(spark, data_dir), sweeps)
     return loaders.upsert_pv_measurements(batch, out)
 
@@ -434,4 +434,4 @@ def pv_extraction_evaluation(spark: SparkSession, data_dir: str, target: str | N
     scores = extraction.score_values(back, _t(spark, data_dir, "pv_sweeps"))
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     stored = spark.read.parquet(f"{out}/scores")
-    return extraction.accuracy(stored)
+    return extraction.accuracy(stored, extraction.BASELINE_PROVIDER)

@@ -148,14 +148,19 @@ def score_fields(responses: DataFrame, sweeps: DataFrame, tol: float = DEFAULT_T
     return score_values(values, sweeps, tol)
 
 
-def accuracy(scores: DataFrame) -> DataFrame:
-    """Pass, fail and missing counts and accuracy per provider; missing answers count in the total."""
-    agg = scores.groupBy("provider").agg(
+def accuracy(scores: DataFrame, provider: str | None = None) -> DataFrame:
+    """Pass, fail and missing counts and accuracy per provider; missing answers count in the total.
+
+    With ``provider``, all scores are that provider's and give one row, also when there are none.
+    """
+    grouped = scores.groupBy("provider") if provider is None else scores.groupBy()
+    agg = grouped.agg(
         F.count_if(F.col("state") == "PASS").cast("bigint").alias("pass"),
         F.count_if(F.col("state") == "FAIL").cast("bigint").alias("fail"),
         F.count_if(F.col("state") == "MISSING").cast("bigint").alias("missing"),
         F.count(F.lit(1)).cast("bigint").alias("total"))
-    return agg.withColumn("accuracy_pct", F.try_divide(100.0 * F.col("pass"), F.col("total")))
+    named = agg if provider is None else agg.select(F.lit(provider).alias("provider"), "*")
+    return named.withColumn("accuracy_pct", F.try_divide(100.0 * F.col("pass"), F.col("total")))
 
 
 def extraction_accuracy(responses: DataFrame, sweeps: DataFrame) -> DataFrame:

@@ -73,15 +73,15 @@ def pv_raw_points(cells: DataFrame) -> DataFrame:
 
 def load_pv_exports(cells: DataFrame, manifest: DataFrame, target: str) -> DataFrame:
     """Write the module-summary and raw-point tables below ``target``; returns the summary rows."""
-    replace_table(pv_summaries(cells, manifest), f"{target}/pv_measurement", ["dataset"])
-    replace_table(pv_raw_points(cells), f"{target}/pv_points", ["dataset"])
-    return read_table_at(cells.sparkSession, f"{target}/pv_measurement").select(*PV_SUMMARY_COLUMNS)
+    replace_table(pv_summaries(cells, manifest), f"{target}/pv_measurement")
+    replace_table(pv_raw_points(cells), f"{target}/pv_points")
+    return read_table_at(cells.sparkSession, f"{target}/pv_measurement", ["dataset"]).select(*PV_SUMMARY_COLUMNS)
 
 
 def upsert_pv_measurements(batch: DataFrame, target: str) -> DataFrame:
     """Merge new module-summary rows into the stored table by dataset; returns the stored table."""
-    upsert(batch.select(*PV_SUMMARY_COLUMNS), target, ["dataset"])
-    return read_table_at(batch.sparkSession, target).select(*PV_SUMMARY_COLUMNS)
+    upsert(batch.select(*PV_SUMMARY_COLUMNS), target)
+    return read_table_at(batch.sparkSession, target, ["dataset"]).select(*PV_SUMMARY_COLUMNS)
 
 
 # Battery workbooks
@@ -308,8 +308,8 @@ def load_production_workbooks(cells: DataFrame, target: str) -> DataFrame:
     """Write the batch and workstation tables below ``target``; returns the records of both in one table."""
     written = []
     for name, rows in production_tables(cells).items():
-        replace_table(rows, f"{target}/{name}", ["file", "round", name])
-        stored = read_table_at(cells.sparkSession, f"{target}/{name}")
+        replace_table(rows, f"{target}/{name}")
+        stored = read_table_at(cells.sparkSession, f"{target}/{name}", ["file", "round", name])
         written.append(stored.withColumnRenamed(name, "item").withColumns(
             {"item": F.col("item").cast("string"), "table_name": F.lit(name)}))
     fields = [*BATCH_CELLS[1], *STATION_CELLS[1]]

@@ -31,6 +31,11 @@ def sweep_figures(points: DataFrame) -> DataFrame:
     return agg.select("dataset", isc.alias("isc"), "pmax", "voc")
 
 
+def points_of(points: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """The points of the given sweeps only, so that no others are aggregated."""
+    return points.join(sweeps.select("dataset"), "dataset", "left_semi")
+
+
 def module_figures(points: DataFrame, sweeps: DataFrame) -> DataFrame:
     """Unrounded figures of each dataset present in both tables, beside its metadata."""
     fig = sweep_figures(points)
@@ -54,7 +59,8 @@ def pv_module_kpis(points: DataFrame, sweeps: DataFrame) -> DataFrame:
 
 def pv_irradiance_response(points: DataFrame, sweeps: DataFrame) -> DataFrame:
     """Per campaign: linear response of isc and pmax to irradiance across its irradiance series."""
-    m = module_figures(points, sweeps.where(F.col("condition") == "irradiance_series"))
+    series = sweeps.where(F.col("condition") == "irradiance_series")
+    m = module_figures(points_of(points, series), series)
     ok = m.where(F.col("irradiance_wm2").isNotNull() & F.col("isc").isNotNull() & F.col("pmax").isNotNull())
     g = F.col("irradiance_wm2")
     fit = ok.groupBy("campaign_id").agg(
@@ -70,7 +76,7 @@ def pv_irradiance_response(points: DataFrame, sweeps: DataFrame) -> DataFrame:
 def pv_shading_loss(points: DataFrame, sweeps: DataFrame) -> DataFrame:
     """Peak-power loss of shaded sweeps against every unshaded reference of the same campaign."""
     s = sweeps.where(F.col("condition").isin("shading_ref", "shading"))
-    fig = sweep_figures(points).select("dataset", "pmax")
+    fig = sweep_figures(points_of(points, s)).select("dataset", "pmax")
     m = fig.join(s.select("dataset", "campaign_id", "label", "condition"), "dataset")
     refs = m.where(F.col("condition") == "shading_ref")
     paired = loss_vs_reference(m, refs, "pmax", ["campaign_id"], "dataset")

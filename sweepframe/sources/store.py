@@ -1,87 +1,105 @@
-"""Keyed tables on shared storage: full replace, and upsert by key.
+"""Keyed tables on shared storage: full replace, and merge by key.
 
-Stored tables are partitioned by a hash bucket of their key. An upsert
-rewrites only the buckets a batch touches: the surviving stored rows of those
-buckets and the new rows are checkpointed (cutting the read of the table),
-then written with dynamic partition overwrite. Applying the same batch twice
-gives the same table.
+A stored table is a folder of versions. A merge writes its own rows as the next
+version and neither reads nor changes what is stored; readers take, for each
+key, the rows of the latest version that has it. A version counts once its
+write has finished, so a crash leaves the table as it was, and writing the same
+version again (a replayed micro-batch) gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "key_bucket"
+VERSION = "table_version"
 
 
-def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+class Part(NamedTuple):
+    """One finished version: the ``whole`` table as of it, or the rows that a ``merge`` brought."""
 
+    version: int
+    kind: str
+    path: str
 
-def touched_buckets(df: DataFrame, column: str = BUCKET) -> list[int]:
-    """The distinct bucket ids present in ``df``.
 
-    At most as many values as there are buckets, so collecting them is bounded
-    whatever the data size. Filtering a stored table on this list prunes its
-    partition folders at the scan, which a semi-join does not guarantee.
-    """
-    return sorted(r[0] for r in df.select(column).distinct().collect())
+def finished_parts(spark: SparkSession, target: str) -> list[Part]:
+    """Every finished version of the table at ``target``, oldest first."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    parts = []
+    for status in fs.listStatus(folder):
+        path = status.getPath()
+        kind, _, version = path.getName().partition("-")
+        if kind in ("whole", "merge") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            parts.append(Part(int(version), kind, path.toString()))
+    return sorted(parts)
 
 
-def table_exists(spark, target: str) -> bool:
-    """Whether ``target`` holds a written table: a folder with at least one data entry.
+def current_parts(spark: SparkSession, target: str) -> list[Part]:
+    """The versions a reader needs: the last whole table and the merges after it."""
+    parts = finished_parts(spark, target)
+    base = max((p.version for p in parts if p.kind == "whole"), default=-1)
+    return [p for p in parts if p.version > base or (p.version == base and p.kind == "whole")]
 
-    Hidden entries (``_SUCCESS``, ``_temporary``, ``.``-files) do not count; a
-    dynamic-partition overwrite leaves no marker at the table root.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if "=" in name or not name.startswith(("_", ".")):
-            return True
-    return False
-
-
-def replace_table(df: DataFrame, target: str, key: Sequence[str], buckets: int = 16) -> None:
-    """Write ``df`` as the whole table, bucketed by key; a rerun replaces earlier contents."""
-    (df.withColumn(BUCKET, key_bucket(key, buckets))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(target))
-
-
-def upsert(batch: DataFrame, target: str, key: Sequence[str], buckets: int = 16,
-           replace_key: Sequence[str] | None = None) -> None:
-    """Merge ``batch`` into the table at ``target``.
-
-    Rows of the batch replace every stored row with the same ``replace_key``
-    (default ``key``); stored rows with other keys stay. Only touched buckets
-    are rewritten; only their folders are read.
+
+def next_version(spark: SparkSession, target: str) -> int:
+    return max((p.version for p in finished_parts(spark, target)), default=-1) + 1
+
+
+def write_part(rows: DataFrame, target: str, kind: str, version: int) -> None:
+    (rows.withColumn(VERSION, F.lit(version).cast("long")).write.mode("overwrite")
+     .parquet(f"{target}/{kind}-{version}"))
+
+
+def replace_table(rows: DataFrame, target: str) -> None:
+    """Make ``rows`` the whole table; readers see the earlier one until the write has finished."""
+    write_part(rows, target, "whole", next_version(rows.sparkSession, target))
+
+
+def upsert(batch: DataFrame, target: str, version: int | None = None) -> None:
+    """Merge ``batch`` into the table at ``target``: its rows replace stored ones with the same key.
+
+    ``version`` names the merge, as a stream's batch number does, so that a
+    repeat replaces itself; without it the merge comes after all others. A
+    version that a whole table already covers can only be a repeat.
     """
     spark = batch.sparkSession
-    rk = list(replace_key or key)
-    new = batch.withColumn(BUCKET, key_bucket(rk, buckets))
-    if not table_exists(spark, target):
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target))
+    if version is None:
+        version = next_version(spark, target)
+    parts = finished_parts(spark, target)
+    if any(p.kind == "whole" and p.version >= version for p in parts):
+        if not any(p.kind == "merge" and p.version == version for p in parts):
+            raise ValueError(f"{target} was replaced as version {version} or later; merge with a higher version")
         return
-    # The batch is read twice (its bucket ids, then the merge); keep it rather than recompute it.
-    new = new.persist()
-    try:
-        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched_buckets(new)))
-        keep = stored.join(new.select(*rk).distinct(), rk, "left_anti")
-        merged = new.unionByName(keep.select(*new.columns)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target))
-    finally:
-        new.unpersist()
-
-
-def read_table_at(spark, target: str) -> DataFrame:
-    """A stored keyed table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    write_part(batch, target, "merge", version)
+
+
+def read_versions(spark: SparkSession, target: str) -> DataFrame:
+    """All rows of the versions in use, with the version that brought them."""
+    return spark.read.parquet(*[p.path for p in current_parts(spark, target)])
+
+
+def read_table_at(spark: SparkSession, target: str, key: Sequence[str]) -> DataFrame:
+    """The stored table: for each ``key``, the rows of the latest version that has it."""
+    rows = read_versions(spark, target)
+    if len(current_parts(spark, target)) > 1:
+        latest = F.max(VERSION).over(Window.partitionBy(*key))
+        rows = rows.withColumn("_latest", latest).where(F.col(VERSION) == F.col("_latest")).drop("_latest")
+    return rows.drop(VERSION)
+
+
+def compact(spark: SparkSession, target: str, key: Sequence[str]) -> None:
+    """Write the table as of its last version in one piece, so that readers no longer need the merges before.
+
+    Run it between merges. Earlier versions stay on storage for whoever still reads them.
+    """
+    parts = current_parts(spark, target)
+    if len(parts) > 1:
+        write_part(read_table_at(spark, target, key), target, "whole", parts[-1].version)

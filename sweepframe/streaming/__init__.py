@@ -2,7 +2,7 @@
 
 Each stream reads files as they land, processes every micro-batch with
 ``foreachBatch`` and merges it into keyed tables on shared storage. Merges are
-idempotent (anti-joins and keyed upserts), so a micro-batch replayed after a
-failure or restart writes nothing twice; the streaming checkpoint records
+named by the batch number, so a micro-batch replayed after a failure or
+restart replaces what it wrote before; the streaming checkpoint records
 which files were processed.
 """

@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.loaders import PV_SUMMARY_COLUMNS, pv_raw_points, pv_summaries
+from ..sources.layouts import strip_xlsx
 from ..sources.store import read_table_at, upsert
 
 
-def merge_exports(cells: DataFrame, manifest: DataFrame, summary_table: str, points_table: str) -> None:
-    """Load the batch's workbooks and merge them into the stored tables by dataset."""
-    upsert(pv_summaries(cells, manifest), summary_table, ["dataset"])
-    upsert(pv_raw_points(cells), points_table, ["dataset", "sample_no"], replace_key=["dataset"])
+def merge_exports(cells: DataFrame, manifest: DataFrame, summary_table: str, points_table: str,
+                  version: int | None = None) -> None:
+    """Load the batch's workbooks and merge them into the stored tables by dataset.
+
+    Every workbook also leaves a row without a sample number among the points,
+    so that one sent again without points replaces those it had.
+    """
+    upsert(pv_summaries(cells, manifest), summary_table, version)
+    sent = cells.select(strip_xlsx("file").alias("dataset")).distinct()
+    upsert(pv_raw_points(cells).unionByName(sent, allowMissingColumns=True), points_table, version)
 
 
 def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame, summary_table: str,
@@ -27,7 +34,7 @@ def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_exports(batch, manifest, summary_table, points_table)
+            merge_exports(batch, manifest, summary_table, points_table, batch_id)
         finally:
             batch.unpersist()
 
@@ -38,4 +45,9 @@ def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame
 
 
 def summary_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_table_at(spark, table).select(*PV_SUMMARY_COLUMNS)
+    return read_table_at(spark, table, ["dataset"]).select(*PV_SUMMARY_COLUMNS)
+
+
+def points_table(spark: SparkSession, table: str) -> DataFrame:
+    """The raw sweep points of every workbook as last sent."""
+    return read_table_at(spark, table, ["dataset"]).where("sample_no is not null")

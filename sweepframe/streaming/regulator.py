@@ -2,10 +2,10 @@
 
 Samples may arrive late, however far behind their recording; none is dropped
 for lateness, so there is no watermark. Instead of keeping per-recording state
-in memory, the clean table itself is the state: new samples are appended when
-their ``(recording_id, time_s)`` is not stored yet, and the energy of a
-recording is kept as per-time-bucket summaries. A late sample only makes its
-own bucket be recomputed; whole-recording totals combine the buckets.
+in memory, the stored samples are the state: every micro-batch appends its
+own in order of days, and readers drop repeats. The energy of a recording is kept as
+per-time-bucket summaries. A late sample only makes its own bucket be
+recomputed, from the days around it; whole-recording totals combine the buckets.
 """
 
 from __future__ import annotations
@@ -15,37 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.regulator import (CLEAN_COLUMNS, RECORDING_CHUNK_S, clean_regulator_samples, energy_from_summaries,
-                               recording_bucket, recording_chunk_summaries)
-from ..sources.store import BUCKET as KEY_BUCKET
-from ..sources.store import table_exists, touched_buckets, upsert
-
-BUCKET = "recording_bucket"
-
-
-def append_new_samples(batch: DataFrame, table: str, buckets: int = 64) -> None:
-    """Append the batch's clean samples whose key is not stored yet (repeats write nothing)."""
-    spark = batch.sparkSession
-    clean = clean_regulator_samples(batch).withColumn(BUCKET, recording_bucket(buckets))
-    if table_exists(spark, table):
-        touched = touched_buckets(batch.select(recording_bucket(buckets).alias(BUCKET)), BUCKET)
-        stored = (spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-                  .select(BUCKET, "recording_id", "time_s"))
-        clean = clean.join(stored, [BUCKET, "recording_id", "time_s"], "left_anti")
-    clean.write.mode("append").partitionBy(BUCKET).parquet(table)
-
-
-def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str,
-                            chunk: float = RECORDING_CHUNK_S, buckets: int = 64) -> None:
-    """Recompute the energy summaries of every time bucket the batch touched, from the clean table."""
-    spark = batch.sparkSession
-    touched = (batch.select("recording_id", F.floor(F.col("time_s") / F.lit(chunk)).alias("_chunk"))
-               .distinct().withColumn(BUCKET, recording_bucket(buckets)))
-    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched_buckets(touched, BUCKET)))
-    rows = (stored.withColumn("_chunk", F.floor(F.col("time_s") / F.lit(chunk)))
-            .join(touched, ["recording_id", "_chunk", BUCKET], "left_semi")
-            .drop("_chunk"))
-    fresh = recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk)
-    upsert(fresh, summaries, ["recording_id", "_chunk"])
+                               recording_chunk_summaries)
+from ..sources.store import read_table_at, read_versions, upsert
+
+DAY = "logged_day"
+
+
+def append_samples(batch: DataFrame, table: str, version: int) -> None:
+    """Store the batch's clean samples in order of the day they were logged on, so that readers skip other days."""
+    upsert(clean_regulator_samples(batch).withColumn(DAY, F.to_date("logged_at")).sortWithinPartitions(DAY), table, version)
+
+
+def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str, version: int,
+                            chunk: float = RECORDING_CHUNK_S) -> None:
+    """Recompute the energy summaries of every time bucket the batch touched, from the stored samples.
+
+    A time bucket is far shorter than a day, so its samples lie on the days of
+    the batch or next to them; samples without a log time are always read.
+    """
+    bucket = F.floor(F.col("time_s") / F.lit(chunk)).alias("_chunk")
+    days = [r[0] for r in batch.select(F.explode(F.array(*[F.date_add(F.to_date("logged_at"), d) for d in (-1, 0, 1)])))
+            .distinct().collect() if r[0]]
+    near = F.col(DAY).isNull() | F.col(DAY).isin(days) if days else F.lit(True)
+    stored = read_versions(batch.sparkSession, table).where(near)
+    rows = (stored.withColumn("_chunk", bucket)
+            .join(batch.select("recording_id", bucket).distinct(), ["recording_id", "_chunk"], "left_semi"))
+    upsert(recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk), summaries, version)
 
 
 def _source(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -57,7 +52,7 @@ def start_regulator_ingest(spark: SparkSession, source: str, table: str, checkpo
                            files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream sample files from ``source`` into the clean table at ``table``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        append_new_samples(batch, table)
+        append_samples(batch, table, batch_id)
 
     writer = (_source(spark, source, schema, files_per_trigger).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint))
@@ -71,8 +66,8 @@ def start_recording_energy(spark: SparkSession, source: str, table: str, summari
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            append_new_samples(batch, table)
-            refresh_chunk_summaries(batch, table, summaries)
+            append_samples(batch, table, batch_id)
+            refresh_chunk_summaries(batch, table, summaries, batch_id)
         finally:
             batch.unpersist()
 
@@ -84,9 +79,9 @@ def start_recording_energy(spark: SparkSession, source: str, table: str, summari
 
 def clean_table(spark: SparkSession, table: str) -> DataFrame:
     """The streamed clean sample table."""
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    return read_versions(spark, table).dropDuplicates(["recording_id", "time_s"]).select(*CLEAN_COLUMNS)
 
 
 def recording_energy_table(spark: SparkSession, summaries: str) -> DataFrame:
     """Current whole-recording energies from the stored bucket summaries."""
-    return energy_from_summaries(spark.read.parquet(summaries).drop(KEY_BUCKET))
+    return energy_from_summaries(read_table_at(spark, summaries, ["recording_id", "_chunk"]))

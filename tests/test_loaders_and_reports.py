@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.functions.json_text import parse_object
 from sweepframe.plans import hydrogen, loaders, pv, reports
+from sweepframe.plans.extraction import accuracy
 from sweepframe.sources.layouts import extract_key_values
 from sweepframe.sources.workbooks import workbook_cells
 
@@ -113,3 +114,8 @@ def test_efficiency_line_over_loads(spark):
     more = spark.createDataFrame([(1, 10.0, 600.0, 200.0, volume[200.0]), (1, None, 600.0, 1.0, 1.0)], "test_id long, load_ohm double, time_s double, current_ma double, h2_volume_ml double")
     row = hydrogen.electrolyzer_load_curve_fit(bench, more).first()
     assert row["loads"] == 2 and math.isclose(row["slope_pct_per_ma"], -0.1, rel_tol=1e-6) and math.isclose(row["intercept_pct"], 100.0, rel_tol=1e-6)
+
+
+def test_accuracy_of_a_provider_without_scores_is_one_row(spark):
+    scores = spark.createDataFrame([], "provider string, state string")
+    assert [tuple(r) for r in accuracy(scores, "baseline").collect()] == [("baseline", 0, 0, 0, 0, None)]

@@ -7,8 +7,9 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from sweepframe.sources.store import read_table_at, replace_table, upsert
+from sweepframe.sources.store import compact, read_table_at, replace_table, upsert
 from sweepframe.sources.workbooks import column_number, read_workbook_cells
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -82,16 +83,31 @@ def test_read_workbook_cells(spark, workbook_dir):
     assert list(only["sheet"]) == ["Notes"]
 
 
-def test_upsert_replaces_by_key_and_is_repeatable(spark):
+def test_merges_replace_by_key_repeat_and_survive_a_crash(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="sweepframe-store-"), "t")
-    first = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0), ("c", 1, 4.0)],
-                                  "ds string, n int, v double")
-    replace_table(first, target, ["ds"], buckets=4)
-    batch = spark.createDataFrame([("a", 1, 10.0), ("d", 1, 5.0)], "ds string, n int, v double")
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "ds string, n int, v double")
+
+    def stored():
+        return sorted(map(tuple, read_table_at(spark, target, ["ds"]).select("ds", "n", "v").collect()))
+
+    replace_table(rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0)), target)
     for _ in range(2):
-        upsert(batch, target, ["ds", "n"], buckets=4, replace_key=["ds"])
-        got = sorted(tuple(r) for r in read_table_at(spark, target).select("ds", "n", "v").collect())
-        assert got == [("a", 1, 10.0), ("b", 1, 3.0), ("c", 1, 4.0), ("d", 1, 5.0)]
-    upsert(spark.createDataFrame([("b", 2, 7.0)], "ds string, n int, v double"), target, ["ds", "n"], buckets=4)
-    got = sorted(tuple(r) for r in read_table_at(spark, target).select("ds", "n", "v").collect())
-    assert got == [("a", 1, 10.0), ("b", 1, 3.0), ("b", 2, 7.0), ("c", 1, 4.0), ("d", 1, 5.0)]
+        upsert(rows(("a", 1, 10.0), ("d", 1, 5.0)), target, version=1)
+        assert stored() == [("a", 1, 10.0), ("b", 1, 3.0), ("d", 1, 5.0)]
+
+    fails = F.when(F.col("n") == 2, F.raise_error(F.lit("made-up crash"))).otherwise(F.col("v")).cast("double")
+    with pytest.raises(Exception, match="made-up crash"):
+        upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)).withColumn("v", fails), target, version=2)
+    assert stored() == [("a", 1, 10.0), ("b", 1, 3.0), ("d", 1, 5.0)]
+    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, version=2)
+    after = [("a", 1, 10.0), ("b", 1, 7.0), ("b", 2, 8.0), ("d", 1, 5.0)]
+    assert stored() == after
+
+    compact(spark, target, ["ds"])
+    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, version=2)
+    assert stored() == after
+    with pytest.raises(ValueError):
+        replace_table(rows(("a", 1, 1.0)), target)
+        upsert(rows(("a", 1, 2.0)), target, version=0)
