@@ -226,7 +226,7 @@ def test_url_judgements_match_sql(spark, tmp_path):
 
 
 def test_word_splitter_is_the_one_the_vocabulary_names():
-    """Plain ASCII words are split by a fixed pattern, which must stay that of the file."""
+    """Words of plain Latin letters are split by a fixed pattern, which must stay that of the file."""
     with open(WORD_BPE, encoding="utf-8") as file:
         rule = json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
     assert rule == r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
