@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,15 @@ WORD[48:58] = WORD[65:91] = WORD[97:123] = WORD[128:] = True
 
 
 class Phrases(NamedTuple):
-    """Distinct phrases of a benchmark: rows of word numbers by phrase length, with the items that hold each."""
+    """Distinct phrases of benchmark items: rows of word numbers by phrase length, with the items that hold each.
+
+    Phrase i of a length is in the items ``items[first[i]:first[i + 1]]``.
+    """
 
     vocabulary: np.ndarray
     rows: dict[int, np.ndarray]
-    items: dict[int, list[np.ndarray]]
+    first: dict[int, np.ndarray]
+    items: dict[int, np.ndarray]
     names: list[str | None]
 
 
@@ -45,20 +51,42 @@ def benchmark_phrases(names: list[str | None], texts: list[str | None], window:
     rows = {n: np.frombuffer(b"".join(p), np.uint64).reshape(-1, n) for n, p in found.items()}
     vocabulary = np.unique(np.concatenate([r.ravel() for r in rows.values()])) if rows else np.zeros(0, np.uint64)
     return Phrases(vocabulary, {n: np.searchsorted(vocabulary, r) + 1 for n, r in rows.items()},
-                   {n: [np.array(sorted(i)) for i in p.values()] for n, p in found.items()}, names)
+                   {n: np.cumsum([0, *map(len, p.values())]) for n, p in found.items()},
+                   {n: np.array([i for held in p.values() for i in held]) for n, p in found.items()}, names)
+
+
+def bounded_parts(items: Iterable[tuple[str | None, str]], size: int) -> Iterator[tuple[list[str | None], list[str]]]:
+    """Ids and texts of consecutive items, up to ``size`` bytes at a time; a longer item is a part of its own."""
+    names, texts, used = [], [], 0
+    for name, text in items:
+        more = len((name or "").encode()) + len(text.encode())
+        if texts and used + more > size:
+            yield names, texts
+            names, texts, used = [], [], 0
+        names.append(name)
+        texts.append(text)
+        used += more
+    if texts:
+        yield names, texts
+
+
+def one_by_one(parts: list[Broadcast]) -> Iterator[Phrases]:
+    """The phrases of each part; of several parts, none stays in memory after its turn."""
+    for part in parts:
+        yield part.value
+        if len(parts) > 1:
+            vars(part).pop("_value", None)
 
 
-def find_phrases(block: TextBlock, phrases: Phrases) -> tuple[np.ndarray, list[set[str]], np.ndarray, np.ndarray, np.ndarray]:
-    """Which words lie in a phrase, the items found per text, word starts and ends, and each text's first word.
+def find_phrases(words: np.ndarray, first: np.ndarray, phrases: Phrases, items: list[set[str | None]]) -> np.ndarray:
+    """Which words lie in a phrase; adds the items found in each text to ``items``.
 
     Only stretches of benchmark words long enough for a phrase enter the index;
     no phrase can occur anywhere else.
     """
-    words, starts, ends, first = hashed_words(block)
-    items: list[set[str]] = [set() for _ in range(block.rows)]
     edges = np.zeros(len(words) + 1, np.int64)
     if not len(words) or not phrases.rows:
-        return edges[:-1] > 0, items, starts, ends, first
+        return edges[:-1] > 0
     symbols = np.searchsorted(phrases.vocabulary, words).clip(max=len(phrases.vocabulary) - 1)
     known = phrases.vocabulary[symbols] == words
     opens = known.copy()
@@ -83,8 +111,9 @@ def find_phrases(block: TextBlock, phrases: Phrases) -> tuple[np.ndarray, list[s
             np.add.at(edges, at + length, -1)
             owner = np.searchsorted(first, at, "right") - 1
             for pair in np.unique(owner * len(rows) + phrase):
-                items[pair // len(rows)].update(phrases.names[i] for i in phrases.items[length][pair % len(rows)])
-    return np.cumsum(edges)[:-1] > 0, items, starts, ends, first
+                a, b = phrases.first[length][pair % len(rows):][:2]
+                items[pair // len(rows)].update(phrases.names[i] for i in phrases.items[length][a:b])
+    return np.cumsum(edges)[:-1] > 0
 
 
 def hit_spans(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
@@ -101,27 +130,27 @@ def hit_spans(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.n
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                             item_text: str = "text", window: int = 10, keep_text: bool = True,
-                            max_benchmark_bytes: int = 64 << 20) -> DataFrame:
+                            part_bytes: int = 4 << 20) -> DataFrame:
     """Add what each whole text shares with a benchmark.
 
     New columns: ``n_words``, ``n_hit`` (words inside a shared phrase of
     ``window`` words, or a whole shorter item), ``items`` (ids of the items
     found, as text, sorted), ``spans`` (merged byte ranges) and, with
     ``keep_text``, ``kept_text`` (the text without them). Null and empty texts have no words; null items
-    match nothing, items without an id are found but not listed. The benchmark
-    goes to every task, so one above ``max_benchmark_bytes`` is refused: pass it
-    in parts, each on the text that the last one kept. Columns of the same names
-    are replaced.
+    match nothing, items without an id are found but not listed. Every task
+    searches the whole benchmark, ``part_bytes`` of it at a time to bound memory;
+    each part is searched in the original text. Columns of the same names are
+    replaced.
     """
-    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of {max_benchmark_bytes} at most")
-    rows = benchmark.select(F.col(item).cast("string"), item_text).collect()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        benchmark_phrases([r[0] for r in rows], [r[1] for r in rows], window))
+    rows = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).cast("string"), item_text).toLocalIterator()
+    parts = [docs.sparkSession.sparkContext.broadcast(benchmark_phrases(names, texts, window))
+             for names, texts in bounded_parts(rows, part_bytes)]
 
     def fill(block: TextBlock) -> dict:
-        hit, items, starts, ends, first = find_phrases(block, shared.value)
+        words, starts, ends, first = hashed_words(block)
+        hit, items = np.zeros(len(words), bool), [set() for _ in range(block.rows)]
+        for phrases in one_by_one(parts):
+            hit |= find_phrases(words, first, phrases, items)
         hits = np.concatenate([[0], np.cumsum(hit)])
         spans: list[list[dict]] = [[] for _ in range(block.rows)]
         for i, a, b in hit_spans(hit, starts, ends, first):

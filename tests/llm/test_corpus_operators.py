@@ -166,6 +166,16 @@ def test_benchmark_passages_equal_a_scan_of_all_windows(spark):
     assert all(r["kept_text"] == (r["text"] or "") for r in rows if not r["n_hit"])
 
 
+def test_benchmark_in_parts_is_searched_in_the_original_text(spark):
+    words = [f"w{i}" for i in range(20)]
+    items = [(1, " ".join(words[:10])), (2, " ".join(words[4:14])), (3, "w17 w18"), (4, " ".join(words[:10]))]
+    docs, benchmark = documents(spark, [" ".join(words), "w1"]), spark.createDataFrame(items, "item_id long, text string")
+    for part_bytes in (1, 70, 1 << 20):
+        found = {r["doc_id"]: r for r in find_benchmark_passages(docs, benchmark, part_bytes=part_bytes).collect()}
+        assert (found[0]["n_hit"], found[0]["items"], len(found[0]["spans"])) == (16, ["1", "2", "3", "4"], 2)
+        assert found[0]["kept_text"].split() == ["w14", "w15", "w16", "w19"] and found[1]["n_hit"] == 0
+
+
 def test_tokens_equal_those_of_the_library(spark):
     from tokenizers import Tokenizer
 
