@@ -12,6 +12,8 @@ from sweepframe.llm.text_blocks import TextBlock, map_blocks
 
 FEATURES = 1 << 12
 UNDETERMINED = "und"
+# Share of recognised held-out texts that may count as ambiguous: hardly more than texts of one word.
+UNCLEAR = 0.002
 
 
 class LanguageModel(NamedTuple):
@@ -20,6 +22,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray  # features x bits
     bias: np.ndarray
     bit_weights: np.ndarray
+    least_gap: float = 0.0  # a text is ambiguous unless its nearest codeword is nearer than the second by more than this
 
 
 def _letters() -> np.ndarray:
@@ -86,12 +89,39 @@ def fit_language_model(profiles: np.ndarray, languages: np.ndarray, steps: int =
     return LanguageModel(names, codes, weights, bias, np.log((right + 1e-3) / (1 - right + 1e-3)).clip(0.01))
 
 
-def decode(model: LanguageModel, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest codeword's language per row, and its share against all others (0 to 1)."""
+def decode(model: LanguageModel, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest codeword's language per row, its share against all others (0 to 1) and how much farther the second is."""
     margins = (profiles @ model.weights + model.bias)[:, None, :] * model.codewords
     loss = (np.log1p(np.exp(-np.clip(margins, -30, 30))) * model.bit_weights).sum(2) / max(1e-9, model.bit_weights.sum())
     near = np.exp(-4 * (loss - loss.min(1, keepdims=True)))
-    return loss.argmin(1), near.max(1) / near.sum(1)
+    ordered = np.sort(loss, 1)
+    gap = ordered[:, 1] - ordered[:, 0] if len(model.languages) > 1 else np.full(len(loss), np.inf)
+    return loss.argmin(1), near.max(1) / near.sum(1), gap
+
+
+def least_clear_gap(profiles: np.ndarray, languages: np.ndarray) -> float:
+    """The gap that even mixes of two languages hardly exceed, or a smaller one that clean texts do.
+
+    Judged on every fourth text of each language, held out from a model of the
+    others, and on even mixes of these texts. All but ``UNCLEAR`` of those whose
+    language is recognised stay above the gap.
+    """
+    order = np.argsort(languages, kind="stable")
+    _, first, counts = np.unique(languages[order], return_index=True, return_counts=True)
+    held = np.zeros(len(order), bool)
+    held[order] = (np.arange(len(order)) - np.repeat(first, counts)) % 4 == 3
+    if len(first) < 2 or not held.any():
+        return 0.0
+    model = fit_language_model(profiles[~held], languages[~held])
+    at = order[held[order]]
+    best, _, gap = decode(model, profiles[at])
+    right = np.array(model.languages)[best] == languages[at]
+    other = np.roll(at, np.unique(languages[at], return_counts=True)[1].max())
+    differ = languages[at] != languages[other]
+    if not right.any() or not differ.any():
+        return 0.0
+    mixed = decode(model, np.sqrt((profiles[at[differ]] ** 2 + profiles[other[differ]] ** 2) / 2))[2]
+    return float(min(np.quantile(gap[right], UNCLEAR), np.quantile(mixed, 0.99)))
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000) -> LanguageModel | None:
@@ -106,17 +136,19 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                         lambda block: {"profile": [p.astype(np.float16).tobytes() for p in trigram_profiles(block)]}, [lang]).collect()
     if not sample:
         return None
+    sample.sort(key=lambda r: (r[lang], r["profile"]))
     profiles = np.stack([np.frombuffer(r["profile"], np.float16) for r in sample]).astype(np.float32)
-    return fit_language_model(profiles, np.array([r[lang] for r in sample]))
+    languages = np.array([r[lang] for r in sample])
+    return fit_language_model(profiles, languages)._replace(least_gap=least_clear_gap(profiles, languages))
 
 
-def identify_languages(rows: DataFrame, model: LanguageModel | None, text: str = "text", min_score: float = 0.3) -> DataFrame:
+def identify_languages(rows: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to every row, judging whole texts.
 
     Null texts and texts without any letter get ``und`` and score 0, as does
-    every row if there was nothing to learn from. ``ambiguous`` marks texts whose
-    nearest codeword has less than ``min_score`` of the weight, and those
-    without a language. Columns of the same names are replaced.
+    every row if there was nothing to learn from. ``ambiguous`` marks texts that
+    are about as near to a second language as to the first, such as mixed ones,
+    and those without a language. Columns of the same names are replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -124,11 +156,11 @@ def identify_languages(rows: DataFrame, model: LanguageModel | None, text: str =
         model = shared.value
         if model is None:
             return {"lang_pred": [UNDETERMINED] * block.rows, "score": np.zeros(block.rows), "ambiguous": np.ones(block.rows, bool)}
-        best, score = decode(model, trigram_profiles(block))
+        best, score, gap = decode(model, trigram_profiles(block))
         known = has_letters(block)
         score = np.where(known, score, 0.0)
         return {"lang_pred": [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
-                "score": score.astype(float), "ambiguous": ~known | (score < min_score)}
+                "score": score.astype(float), "ambiguous": ~known | (gap <= model.least_gap)}
 
     return map_blocks(rows, text, "lang_pred string, score double, ambiguous boolean", fill)
 

@@ -205,6 +205,21 @@ def test_languages_of_held_out_texts(spark):
     assert np.mean([r["lang_pred"] == r["source"] for r in found if r["doc_id"] < 1000]) > 0.97
 
 
+@pytest.mark.parametrize("count", [2, 4])
+def test_texts_between_two_languages_are_ambiguous(spark, count):
+    """The languages here are made up: each has words of its own letters."""
+    rng = random.Random(6)
+    words = {f"l{i}": ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(40)]
+             for i, letters in enumerate(["abcde", "fghij", "klmno", "pqrst"][:count])}
+    draw = lambda lang, n: rng.choices(words[lang], k=n)
+    rows = [(i, " ".join(draw(f"l{i % count}", rng.randint(20, 60))), 0.0, f"l{i % count}") for i in range(800)]
+    rows += [(1000 + i, " ".join(w for pair in zip(draw("l0", 200), draw("l1", 200)) for w in pair), 0.0, None) for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = identify_languages(docs, learn_languages(docs.where("doc_id < 600"), lang="source")).where("doc_id >= 600").collect()
+    assert np.mean([r["ambiguous"] for r in found if r["doc_id"] >= 1000]) > 0.9
+    assert np.mean([r["ambiguous"] for r in found if r["doc_id"] < 1000]) < 0.02
+
+
 def test_toxic_documents_and_their_sentences(spark):
     """The insults here are made-up words."""
     rng = random.Random(4)
