@@ -24,7 +24,10 @@ def with_text(docs: DataFrame, text: F.Column, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a clear language; fill in missing language labels."""
+    """Drop documents without a clear language; fill in missing language labels.
+
+    If no document has a label, all with letters stay, labelled ``und``.
+    """
     judged = identify_languages(docs, learn_languages(docs))
     return judged.where("not ambiguous").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

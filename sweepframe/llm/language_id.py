@@ -148,16 +148,16 @@ def identify_languages(rows: DataFrame, model: LanguageModel | None, text: str =
     Null texts and texts without any letter get ``und`` and score 0, as does
     every row if there was nothing to learn from. ``ambiguous`` marks texts that
     are about as near to a second language as to the first, such as mixed ones,
-    and those without a language. Columns of the same names are replaced.
+    and those without any letter. Columns of the same names are replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def fill(block: TextBlock) -> dict:
         model = shared.value
+        known = has_letters(block)
         if model is None:
-            return {"lang_pred": [UNDETERMINED] * block.rows, "score": np.zeros(block.rows), "ambiguous": np.ones(block.rows, bool)}
+            return {"lang_pred": [UNDETERMINED] * block.rows, "score": np.zeros(block.rows), "ambiguous": ~known}
         best, score, gap = decode(model, trigram_profiles(block))
-        known = has_letters(block)
         score = np.where(known, score, 0.0)
         return {"lang_pred": [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
                 "score": score.astype(float), "ambiguous": ~known | (gap <= model.least_gap)}

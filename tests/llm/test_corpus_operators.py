@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from sweepframe.llm import shingle_join
 from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.components import connected_components
@@ -220,6 +221,11 @@ def test_texts_between_two_languages_are_ambiguous(spark, count):
     assert np.mean([r["ambiguous"] for r in found if r["doc_id"] < 1000]) < 0.02
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "日本語", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {(r["doc_id"], r["lang"]) for r in known_language(spark, docs, "").collect()} == {(1, "und"), (2, "und")}
+
+
 def test_toxic_documents_and_their_sentences(spark):
     """The insults here are made-up words."""
     rng = random.Random(4)
