@@ -33,11 +33,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies (five-word shingles, similarity 0.8)."""
-    groups = link_near_duplicates(docs, size=5, percent=80)
-    kept = groups.where("n_shingles = 0 or doc_id is null or doc_id = component_id").select("doc_id", "row").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(kept["row"])
-    return docs.join(kept, same, "left_semi")
+    """Keep one document of each group of near copies (five-word shingles, similarity 0.8): that of the smallest id.
+
+    Ids may be missing or repeat, so rows are told apart by a number of their
+    own, stored so that it stays the same.
+    """
+    rows = stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = link_near_duplicates(rows, key="_number", size=5, percent=80).select("_number", "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number")
+    kept = groups.join(rows.select("_number", "doc_id"), "_number").groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows.join(kept.select("first._number"), "_number", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, one_of_each
 from sweepframe.llm import shingle_join
 from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.components import connected_components
@@ -123,6 +123,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, short_list, block):
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (None, one), (2, one + " end"), (None, other), (None, other), (7, third), (7, third + " end"), (1, "alone"), (3, None), (None, "")]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:2]) for r in kept) == [(0, ""), (0, "b0"), (1, "a0"), (1, "al"), (3, ""), (7, "c0")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
