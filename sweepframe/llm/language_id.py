@@ -125,14 +125,15 @@ def least_clear_gap(profiles: np.ndarray, languages: np.ndarray) -> float:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000) -> LanguageModel | None:
-    """Fit on about ``per_language`` rows of each language, spread evenly by a hash; None without labelled text."""
+    """Fit on about ``per_language`` distinct texts of each language, spread evenly by a hash; None without labelled text."""
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[lang]: r["count"] for r in rows.groupBy(lang).count().collect()}
+    counts = {r[lang]: r["n"] for r in rows.groupBy(lang).agg(F.count_distinct(F.xxhash64(text)).alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1e6
-    sample = map_blocks(rows.where(draw < share[F.col(lang)]), text, "profile binary",
+    drawn = rows.where(draw < share[F.col(lang)]).select(lang, text).distinct()
+    sample = map_blocks(drawn, text, "profile binary",
                         lambda block: {"profile": [p.astype(np.float16).tobytes() for p in trigram_profiles(block)]}, [lang]).collect()
     if not sample:
         return None

@@ -228,6 +228,12 @@ def test_texts_between_two_languages_are_ambiguous(spark, count):
     assert np.mean([r["ambiguous"] for r in found if r["doc_id"] < 1000]) < 0.02
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    rows = [(f"word{i} " * 5, f"l{i}") for i in range(10) for _ in range(20)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=2)
+    assert model.languages == [f"l{i}" for i in range(10)]
+
+
 def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "日本語", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
     assert {(r["doc_id"], r["lang"]) for r in known_language(spark, docs, "").collect()} == {(1, "und"), (2, "und")}
