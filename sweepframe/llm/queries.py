@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.language_id import fold, identify_languages, learn_languages
+from sweepframe.llm.minhash_groups import group_near_duplicates
 from sweepframe.llm.repeated_text import remove_repeated_passages
 from sweepframe.llm.sharding import assign_shards
 from sweepframe.llm.shingle_join import link_near_duplicates
@@ -110,3 +111,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of 0.9 over three-word shingles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return link_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 over three-word shingles; the smallest id of each is kept."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs, size=3, percent=85).select(
+        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
