@@ -23,11 +23,13 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 CODES = [*range(0x61, 0x7B), *range(0xC0, 0x100)]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-CELL_WORDS = 20_000
+CELL_WORDS = 5_000
 SAMPLE_WORDS = 200_000
 LEAF_WORDS = 32
+ASKING = 16_384
 # How far apart two points may lie, by the difference of the words' lengths.
 REACH = {0: 2, 1: 1, -1: 1}
+NEAR = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
 
 
 class Cut(NamedTuple):
@@ -96,6 +98,23 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     return np.bincount(at.ravel(), minlength=len(codes) * width).reshape(-1, width).astype(np.int32)
 
 
+def letter_bits(counts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """A bit for each letter and number up to ``most``: whether it stands in the word so often. Rows hold 64 bits a place."""
+    letter = np.repeat(np.arange(len(most)), most)
+    times = np.arange(len(letter)) - np.repeat(np.cumsum(most) - most, most) + 1
+    bits = np.zeros((len(counts), -(-max(len(letter), 1) // 64) * 64), bool)
+    bits[:, :len(letter)] = counts[:, letter] >= times
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def only_in_first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bits each row of ``a`` has that each row of ``b`` lacks."""
+    total = np.zeros((len(a), len(b)), np.int32)
+    for x, y in zip(a.T, ~b.T):
+        total += np.bitwise_count(x[:, None] & y)
+    return total
+
+
 def one_letter_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether words differ by exactly one inserted, deleted or replaced letter, row by row."""
     if a.shape[1] == b.shape[1]:
@@ -109,25 +128,33 @@ def search_cell(length: int, cell: pa.Table) -> pa.Table:
     """Near words of all that ask, among the words at home in a cell."""
     cell = cell.to_pandas()
     home = cell[cell["home"]]
+    if home.empty:
+        return NEAR.empty_table()
     words, counts = home["word"].to_numpy(), home["n"].to_numpy()
-    codes = spelled(words.tolist()) if len(words) else np.zeros((0, length), np.uint32)
+    codes = spelled(words.tolist())
     points = letter_counts(codes)
-    tree, leaves = grow(points, LEAF_WORDS)
+    most = points.max(0)
+    letters = letter_bits(points, most)
+    leaves = grow(points, LEAF_WORDS)[1]
+    low = np.array([np.bitwise_and.reduce(letters[leaf]) for leaf in leaves])
+    high = np.array([np.bitwise_or.reduce(letters[leaf]) for leaf in leaves])
     found = []
     for asked, group in cell.groupby(cell["word"].str.len()):
-        others, reach = group["word"].to_numpy(), REACH[asked - length]
-        other_codes = spelled(others.tolist())
-        other_points = letter_counts(other_codes)
-        for leaf, own in leaves_in_reach(tree, other_points, reach):
-            for first in range(0, len(own), 4096):
-                part = own[first:first + 4096]
-                distance = np.abs(other_points[part][:, None] - points[leaves[leaf]]).sum(2)
-                i, j = np.nonzero(distance <= reach)
-                i, j = part[i], leaves[leaf][j]
-                near = one_letter_apart(other_codes[i], codes[j])
-                found.append((others[i[near]], words[j[near]], counts[j[near]]))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-    return pa.table({"word": pa.array(columns[0], pa.string()), "near": pa.array(columns[1], pa.string()), "near_n": pa.array(columns[2], pa.int64())})
+        reach = REACH[asked - length]
+        for first in range(0, len(group), ASKING):
+            part = group["word"].to_numpy()[first:first + ASKING]
+            part_codes = spelled(part.tolist())
+            part_points = letter_counts(part_codes)
+            part_letters, beyond = letter_bits(part_points, most), (part_points - most).clip(0).sum(1)
+            away = beyond[:, None] + only_in_first(part_letters, high) + only_in_first(low, part_letters).T
+            for own, inside in zip(leaves, np.ascontiguousarray((away <= reach).T)):
+                asking = np.flatnonzero(inside)
+                # Of two words, the longer one has as many letters more of its own as it is longer.
+                i, j = np.nonzero(2 * (beyond[asking, None] + only_in_first(part_letters[asking], letters[own])) <= reach + asked - length)
+                i, j = asking[i], own[j]
+                near = one_letter_apart(part_codes[i], codes[j])
+                found.append((part[i[near]], words[j[near]], counts[j[near]]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], NEAR)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -138,7 +165,9 @@ def near_words(words: DataFrame) -> DataFrame:
     searched for in all cells that may hold a near one.
     """
     length = F.char_length("word")
-    large = {r["length"]: r["count"] for r in words.groupBy(length.alias("length")).count().where(F.col("count") > CELL_WORDS).collect()}
+    lengths = words.groupBy(length.alias("length")).count()
+    cells = lengths.agg(F.sum(F.ceil(F.col("count") / CELL_WORDS))).first()[0] or 1
+    large = {r["length"]: r["count"] for r in lengths.where(F.col("count") > CELL_WORDS).collect()}
     share = max(1, sum(large.values()) // SAMPLE_WORDS)
     chosen = words.where(length.isin(list(large))).where(F.pmod(F.xxhash64("word"), F.lit(share)) == 0) if large else words.limit(0)
     coarse = {}
@@ -163,7 +192,8 @@ def near_words(words: DataFrame) -> DataFrame:
                              pa.array(group["n"].to_numpy()[own]), pa.array(at_home[own] == cell)], names=["length", "cell", "word", "n", "home"])
 
     dealt = words.select("word", "n").mapInArrow(deal, "length long, cell long, word string, n long, home boolean")
-    return dealt.groupBy("length", "cell").applyInArrow(lambda key, cell: search_cell(key[0].as_py(), cell), "word string, near string, near_n long")
+    # Cells are few bytes but much work, so their number sets that of the tasks.
+    return dealt.repartition(cells, "length", "cell").groupBy("length", "cell").applyInArrow(lambda key, cell: search_cell(key[0].as_py(), cell), "word string, near string, near_n long")
 
 
 def lower_ascii(word: Column) -> Column:
