@@ -2,13 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from sweepframe.session import new_output_dir
 
+_listening: list[list[str]] = []
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` below the shared folder and return the written table."""
+    """Write ``rows`` to a new folder below the shared one and return the written table."""
     path = new_output_dir(rows.sparkSession, name)
+    for made in _listening:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """The folders that ``stored`` makes while the context is open."""
+    made: list[str] = []
+    _listening.append(made)
+    try:
+        yield made
+    finally:
+        _listening[:] = [other for other in _listening if other is not made]
+
+
+def remove_folders(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders that ``folders_made`` has listed, once nothing reads them any more."""
+    jvm = spark.sparkContext._jvm
+    for folder in made:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
