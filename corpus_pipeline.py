@@ -6,6 +6,9 @@ before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from sweepframe.llm.language_id import identify_languages, learn_languages
 from sweepframe.llm.queries import read, tokenizer_file
 from sweepframe.llm.repeated_text import remove_repeated_passages
 from sweepframe.llm.shingle_join import link_near_duplicates
-from sweepframe.llm.storage import stored
+from sweepframe.llm.storage import folders_made, remove_folders, stored
 from sweepframe.llm.word_bpe import encode_texts
 
 
@@ -63,18 +66,42 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return encode_texts(docs, tokenizer_file("word_bpe_49k.json")).select("doc_id", "lang", "source", "n_tokens", "ids", "decoded")
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left: list[str] = []
+
+
+def after_the_last(stage: Stage) -> Stage:
+    """The stage, which first removes the tables that the stage before it needed.
+
+    A stage is only called once the result of the one before has been written.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        remove_folders(spark, _left)
+        _left.clear()
+        with folders_made() as made:
+            result = stage(spark, docs, data_dir)
+        _left.extend(made)
+        return result
+
+    return run_stage
+
+
 STAGES = [
-    ("language", known_language),
-    ("near_copies", one_of_each),
-    ("repeated_passages", without_repeats),
-    ("benchmark_leaks", without_benchmarks),
-    ("tokens", tokens),
+    ("language", after_the_last(known_language)),
+    ("near_copies", after_the_last(one_of_each)),
+    ("repeated_passages", after_the_last(without_repeats)),
+    ("benchmark_leaks", after_the_last(without_benchmarks)),
+    ("tokens", after_the_last(tokens)),
 ]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage reads what the one before it has written."""
-    docs = read(spark, data_dir, "documents")
+    """Apply all stages to ``documents``; each reads what the one before it has written, which then goes."""
+    docs, before = read(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        with folders_made() as made:
+            docs = stored(stage(spark, docs, data_dir), name)
+        remove_folders(spark, before + made[:-1])
+        before = made[-1:]
     return docs
