@@ -14,6 +14,7 @@ from sweepframe.llm.text_blocks import TextBlock, map_blocks
 
 KEPT_WORDS = 500_000
 TREE_CELLS = 1 << 16
+LONG_WORD = 1 << 10
 NONE = np.iinfo(np.int64).max
 
 # Texts of these characters alone are in normal form C, so lower case and this pattern split them as the tokenizer does.
@@ -58,6 +59,9 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([self.vocab[a + b] for a, b in pairs], np.int64)
+        made = {a + b: i for i, (a, b) in reversed(list(enumerate(pairs)))}
+        # If every merge follows those that make its parts, a merge can't bring about another of its own rank or a lower one.
+        self.in_order = all(made.get(part, -1) < i for i, pair in enumerate(pairs) for part in pair)
         self.words: dict[str | int, Encoded] = {}  # added tokens stand under their id
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -116,6 +120,52 @@ class WordBpe:
             set_leaf(row[inner], left[inner], pair_value(row[inner], left[inner]))
         return symbols
 
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Apply all merges to one long word, padded with -1 to a power of two.
+
+        As ``merge``, but each step takes all places of the tree whose pair has
+        the root's rank, so there are as many steps as different merges.
+        """
+        width = len(symbols)
+        after, before = np.arange(1, width + 1), np.arange(-1, width - 1)
+
+        def pair_value(at: np.ndarray) -> np.ndarray:
+            right = after[at]
+            ranks = self.rank(symbols[at], np.where(right < width, symbols[right.clip(max=width - 1)], -1))
+            return np.where(ranks < NONE, ranks * width + at, NONE)
+
+        tree = np.full(2 * width, NONE)
+        tree[width:] = pair_value(np.arange(width))
+        level = width
+        while level > 1:
+            tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
+            level //= 2
+        while tree[1] < NONE:
+            rank = tree[1] // width
+            nodes = np.ones(1, np.int64)
+            while nodes[0] < width:
+                nodes = np.stack([2 * nodes, 2 * nodes + 1], 1).ravel()
+                nodes = nodes[tree[nodes] < (rank + 1) * width]
+            at = nodes - width
+            # In a run such as "aaaa" the pairs overlap: every second one merges, from the left.
+            opens = np.ones(len(at), bool)
+            opens[1:] = after[at[:-1]] != at[1:]
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0]
+            gone = after[at]
+            symbols[at], symbols[gone] = self.merged[rank], -1
+            after[at] = following = after[gone]
+            inner = following < width
+            before[following[inner]] = at[inner]
+            left = before[at]
+            changed = np.concatenate([at, left[left >= 0]])
+            tree[gone + width], tree[changed + width] = NONE, pair_value(changed)
+            nodes = np.concatenate([gone, changed]) + width
+            while nodes[0] > 1:
+                nodes = np.unique(nodes >> 1)
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return symbols
+
     def encode_words(self, words: list[str]) -> None:
         """Remember the tokens of words, those of similar length merged together."""
         coded = [word.encode() for word in words]
@@ -123,7 +173,7 @@ class WordBpe:
         widths = 2 ** np.ceil(np.log2(lengths.clip(min=2))).astype(np.int64)
         for width in np.unique(widths).tolist():
             same = np.flatnonzero(widths == width)
-            step = max(1, TREE_CELLS // width)
+            step = 1 if width >= LONG_WORD else max(1, TREE_CELLS // width)
             for first in range(0, len(same), step):
                 part = same[first:first + step]
                 size = lengths[part]
@@ -131,7 +181,7 @@ class WordBpe:
                 symbols = np.full((len(part), width), -1, np.int64)
                 symbols[np.arange(width) < size[:, None]] = self.symbol[data]
                 symbols[np.arange(len(part)), size - 1] = self.last_symbol[data[np.cumsum(size) - 1]]
-                merged = self.merge(symbols)
+                merged = self.merge_long(symbols[0])[None] if width >= LONG_WORD and self.in_order else self.merge(symbols)
                 left = merged >= 0
                 ids = merged[left].tolist()
                 at = 0
