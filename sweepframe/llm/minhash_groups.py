@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.llm.components import connected_components
@@ -51,10 +51,10 @@ def sketch_sets(shingles: np.ndarray, first: np.ndarray, places: int = PLACES) -
 
 
 def band_plan(percent: int) -> list[tuple[int, int]]:
-    """(places in a band, number of bands), first for all sets, then twice for what shares too large a bucket."""
+    """(places in a band, number of bands), first for all sets, then for what shares too large a bucket."""
     likeness = min(percent, 99) / 100
     size = max(1, round(math.log(AGREEING) / math.log(likeness)))
-    return [(n, math.ceil(math.log(MISSED) / math.log1p(-likeness ** n))) for n in (size, 2 * size, 4 * size)]
+    return [(n, math.ceil(math.log(MISSED) / math.log1p(-likeness ** n))) for n in (size, 4 * size)]
 
 
 def band_keys(sketches: np.ndarray, size: int, bands: int) -> np.ndarray:
@@ -68,8 +68,8 @@ def band_keys(sketches: np.ndarray, size: int, bands: int) -> np.ndarray:
     return keys.astype(np.int64)
 
 
-def buckets(nodes: DataFrame, size: int, bands: int) -> DataFrame:
-    """(``bucket``, ``node``, ``n``) for every band of every sketch."""
+def shared_buckets(nodes: DataFrame, size: int, bands: int) -> DataFrame:
+    """(``bucket``, ``node``, ``n``, ``members``) for every band of every sketch that it shares with others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
@@ -77,7 +77,29 @@ def buckets(nodes: DataFrame, size: int, bands: int) -> DataFrame:
                 keys = band_keys(sketches, size, bands)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(pa.array(np.repeat(part[c].to_numpy(), bands)) for c in ("node", "n"))], names=["bucket", "node", "n"])
 
-    return nodes.select("node", "n", "sketch").mapInArrow(run, "bucket long, node long, n long")
+    dealt = nodes.select("node", "n", "sketch").mapInArrow(run, "bucket long, node long, n long")
+    return dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket")
+
+
+def with_centres(shared: DataFrame) -> DataFrame:
+    """Beside every member of a bucket, the one that shares buckets with most others, as ``centre``."""
+    neighbours = shared.groupBy("node").agg(F.sum("members").alias("neighbours"))
+    centres = shared.join(neighbours, "node").groupBy("bucket").agg(F.max(F.struct("neighbours", "node", "n", "root")).alias("centre"))
+    return shared.join(centres, "bucket")
+
+
+def distinct_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
+def apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a bucket but no ``root``, if their sizes allow them to be similar enough."""
+    other = members.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+    return distinct_pairs(members.join(other, "bucket").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other_root")) & sizes_fit("n", "m", percent)), "node", "b")
+
+
+def sizes_fit(n: str, m: str, percent: int) -> Column:
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -112,7 +134,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Equal sets count once. In each bucket, all are first compared with the one
     that has most neighbours. Only sets of a bucket that this leaves in different
-    components are compared among each other. Buckets of more than
+    components are compared among each other. Those in buckets of more than
     ``SMALL_BUCKET`` are first dealt out again by longer bands, so that sets which
     merely share some passages part; none is dropped.
     """
@@ -137,44 +159,35 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row")
     nodes = stored(judged.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.min(place).alias("first"), F.first("sketch").alias("sketch"))
                    .select("node", "n", "first.doc", "first.row", "sketch"), "distinct-sets")
-    links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    components, waiting, of_node = None, nodes, None
-    lines = band_plan(percent)
-
-    for line, (band, bands) in enumerate(lines):
-        dealt = buckets(waiting, band, bands)
-        sizes = dealt.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        shared = stored(dealt.join(sizes, "bucket"), "shared-buckets")
-        if of_node is None:  # later lines hold some of the same sets
-            wanted = shared.select("node").distinct().join(nodes.select("node", "doc", "row"), "node")
-            of_node = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"])).select("node", "text")
-                             .dropDuplicates(["node"]), "candidate-texts")
-        fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-
-        neighbours = shared.groupBy("node").agg(F.sum("members").alias("neighbours"))
-        centre = shared.join(neighbours, "node").groupBy("bucket").agg(F.max(F.struct("neighbours", "node", "n")).alias("centre"))
-        centre = centre.select("bucket", F.col("centre.node").alias("b"), F.col("centre.n").alias("m"))
-        stars = stored(shared.join(centre, "bucket").where(fits & (F.col("node") != F.col("b")))
-                       .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "stars")
-        links = links.unionByName(stored(confirmed(stars, of_node, size, percent), "links"))
-        components = connected_components(links)
-
-        rooted = shared.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("bucket")
-        unsettled = stored(rooted.join(split, "bucket"), "unsettled-buckets")
-        last = line == len(lines) - 1
-        few = unsettled if last else unsettled.where(F.col("members") <= SMALL_BUCKET)
-        other = few.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-        pairs = few.join(other, "bucket").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other_root")) & fits)
-        pairs = pairs.select(F.col("node").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
-        more = stored(confirmed(pairs, of_node, size, percent), "links")
-        if more.limit(1).count():
-            links = links.unionByName(more)
-            components = connected_components(links)
-        large = unsettled.where(F.col("members") > SMALL_BUCKET).select("node").distinct()
-        if last or not large.limit(1).count():
-            break
-        waiting = nodes.join(large, "node", "left_semi")
+    (band, bands), (long_band, more_bands) = band_plan(percent)
+
+    shared = stored(shared_buckets(nodes, band, bands), "shared-buckets")
+    wanted = shared.select("node").distinct().join(nodes.select("node", "doc", "row"), "node")
+    of_node = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"])).select("node", "text")
+                     .dropDuplicates(["node"]), "candidate-texts")
+
+    def near_centre(members: DataFrame) -> DataFrame:
+        pairs = members.where(sizes_fit("n", "centre.n", percent) & (F.col("root") != F.col("centre.root")))
+        return stored(confirmed(distinct_pairs(pairs, "node", "centre.node"), of_node, size, percent), "links")
+
+    links = near_centre(with_centres(shared.withColumn("root", F.col("node"))))
+    components = connected_components(links)
+    rooted = shared.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("bucket")
+    unsettled = stored(rooted.join(split, "bucket"), "unsettled-buckets")
+    links = links.unionByName(stored(confirmed(apart(unsettled.where(F.col("members") <= SMALL_BUCKET), percent), of_node, size, percent), "links"))
+
+    large = unsettled.where(F.col("members") > SMALL_BUCKET).select("node", "root").distinct()
+    if large.limit(1).count():
+        finer = shared_buckets(nodes.join(large, "node", "left_semi"), long_band, more_bands).join(large, "node")
+        finer = stored(with_centres(finer), "finer-buckets")
+        near = near_centre(finer)
+        linked = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).select("a", "b", F.lit(True).alias("linked"))
+        finer = (finer.join(linked, (F.col("node") == F.col("a")) & (F.col("centre.node") == F.col("b")), "left")
+                 .withColumn("root", F.when(F.col("linked"), F.col("centre.root")).otherwise(F.col("root")))
+                 .select("bucket", "node", "n", "root"))
+        links = links.unionByName(near).unionByName(stored(confirmed(apart(finer, percent), of_node, size, percent), "links"))
+    components = connected_components(links)
 
     names = nodes.select("node", "doc").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     component = names.groupBy("root").agg(F.min("doc").alias("component_id"))
