@@ -52,6 +52,17 @@ def regulator_time_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return regulator.regulator_time_steps(_t(spark, data_dir, "regulator_samples"))
 
 
+def recording_sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps of every recording that are longer than 1.5 times its median step."""
+    times = [_t(spark, data_dir, name).select("recording_id", "time_s") for name in ("regulator_samples", "logger_samples")]
+    return regulator.recording_sample_gaps(times[0].unionByName(times[1]), _t(spark, data_dir, "recording_rates"))
+
+
+def capacitor_charge_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging cycles of every recording, with peak capacitor voltage and energy."""
+    return regulator.capacitor_charge_cycles(_t(spark, data_dir, "regulator_samples"))
+
+
 def top_recordings_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten recordings that delivered the most energy to the capacitor."""
     return regulator.top_recordings_by_energy(recording_energy(spark, data_dir))
@@ -318,6 +329,26 @@ def report_screening(spark: SparkSession, data_dir: str, target: str | None = No
     return reports.report_screening(responses)
 
 
+def product_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All structured battery reports of each product together."""
+    return reports.product_report_history(_t(spark, data_dir, "model_responses"))
+
+
+def pem_stack_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Electrical energy, hydrogen use and efficiency of every fuel-cell stack run."""
+    return hydrogen.pem_stack_efficiency(_t(spark, data_dir, "bench_samples"))
+
+
+def pv_power_at_stc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak power of every sweep translated to standard test conditions."""
+    return pv.pv_power_at_stc(*(_t(spark, data_dir, name) for name in ("pv_points", "pv_sweeps", "pv_temperature_sweeps")))
+
+
+def trace_reported_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported production round that restates each measured one, batch by batch."""
+    return production.trace_reported_rounds(_t(spark, data_dir, "production_batches"))
+
+
 # Loading, storing and suites
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_embedded_number, rejected, rnd
 from ..operators.fits import fit_exponential_decay, linear_fit_aggs, sample_fitted_curve
-from ..operators.series import chunk_summaries, combine_chunk_summaries
+from ..operators.series import chunk_summaries, combine_chunk_summaries, integrate_trapezoid
 from ..sources.tables import check_constraints
 from .battery import BENCH_CHUNK_S, dedupe_bench
 
@@ -211,3 +211,18 @@ def electrolyzer_load_curve_fit(samples: DataFrame, further_loads: DataFrame) ->
     used = loads.withColumn("efficiency", F.try_divide(100.0 * F.col("v"), expected)).where("efficiency is not null")
     fit = used.groupBy("test_id").agg(*linear_fit_aggs(F.col("efficiency"), F.col("i")))
     return fit.select("test_id", F.col("points").alias("loads"), F.col("slope").alias("slope_pct_per_ma"), F.col("intercept").alias("intercept_pct"))
+
+
+# PEM stack: cells in series, litres of gas per mole, charge of a mole of electrons, heating value of a litre of hydrogen (J).
+STACK_CELLS, MOLAR_VOLUME_L, FARADAY, H2_ENERGY_J_PER_L = 13, 24.05, 96485.0, 12182.8
+
+
+def pem_stack_efficiency(samples: DataFrame) -> DataFrame:
+    """Electrical energy of every fuel-cell stack run against the energy of the hydrogen it used."""
+    runs = samples.where((F.col("run_kind") == "pem_stack_run") & F.col("power_w").isNotNull() & F.col("current_a").isNotNull())
+    sums = integrate_trapezoid(runs, "time_s", {"e_electrical_j": F.col("power_w"), "charge_c": F.col("current_a")},
+                               ["test_id", "run_no"], chunk=BENCH_CHUNK_S, drop_repeats=True)
+    h2 = STACK_CELLS * MOLAR_VOLUME_L * F.col("charge_c") / (2 * FARADAY)
+    return sums.withColumn("h2_l", h2).select(
+        "test_id", "run_no", "samples", "e_electrical_j", "charge_c", "h2_l",
+        F.try_divide(100.0 * F.col("e_electrical_j"), H2_ENERGY_J_PER_L * F.col("h2_l")).alias("efficiency_pct"))

@@ -62,3 +62,41 @@ def reconcile_rounds(batches: DataFrame, tol: float = 0.05) -> DataFrame:
     return agg.where((F.col("in3") == 1) & (F.col("in4") == 1)).select(
         "study_id", "compared", "matched", (F.col("compared") - F.col("matched")).alias("differing"),
         "round4_source")
+
+
+def trace_reported_rounds(batches: DataFrame, tol: float = 0.05, least_agreeing: int = 4) -> DataFrame:
+    """For each measured round, the reported round that restates it, batch by batch.
+
+    Two batches agree when their cycle times differ by ``tol`` at most. A
+    reported round restates a measured one if at least ``least_agreeing``
+    batches agree and more agree than differ; the best match is that with most
+    agreeing, then fewest differing batches, then the least study and round.
+
+    Rounds of equal times count once, and an index by batch and time slot finds
+    those that agree anywhere, so no two rounds are compared without cause.
+    """
+    known = F.col("cycle_min").isNotNull() & ~F.isnan("cycle_min")
+    rows = batches.where(known).select(*BATCH_KEY, "cycle_min", (F.col("source") == "measured").alias("measured")).distinct()
+    series = rows.groupBy("study_id", "round", "measured").agg(F.sort_array(F.collect_list(F.struct("batch", "cycle_min"))).alias("times"))
+    one_each = series.groupBy("measured", "times").agg(F.min(F.struct("study_id", "round")).alias("first"))
+
+    slot = F.floor(F.col("time.cycle_min") / (2 * tol))
+    points = one_each.select("measured", "first", "times", F.explode("times").alias("time"))
+    ours = points.where("measured").select(F.col("first").alias("m"), F.col("time.batch").alias("batch"), F.col("time.cycle_min").alias("min"), slot.alias("slot"))
+    theirs = points.where("not measured").select(
+        F.col("first").alias("r"), F.col("time.batch").alias("batch"), F.col("time.cycle_min").alias("other_min"),
+        F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+    agreeing = (ours.join(theirs, ["batch", "slot"]).where(F.abs(F.col("min") - F.col("other_min")) <= tol)
+                .groupBy("m", "r").agg(F.count("*").alias("agreeing")).where(F.col("agreeing") >= least_agreeing))
+
+    measured = one_each.where("measured").select(F.col("first").alias("m"), F.col("times").alias("own"))
+    reported = one_each.where("not measured").select(F.col("first").alias("r"), F.map_from_entries("times").alias("other"))
+    both = agreeing.join(measured, "m").join(reported, "r").withColumn("both", F.filter("own", lambda t: F.map_contains_key("other", t["batch"])))
+    differing = F.size("both") - F.col("agreeing")
+    best = both.where(F.col("agreeing") > differing).groupBy("own").agg(
+        F.min(F.struct((-F.col("agreeing")).alias("a"), differing.alias("d"), "r", "both")).alias("best"), F.min_by("other", F.struct(-F.col("agreeing"), differing, F.col("r"))).alias("other"))
+    found = series.where("measured").join(best, F.col("times") == F.col("own")).select(
+        "study_id", "round", F.col("best.r.study_id").alias("reported_study_id"), F.col("best.r.round").alias("reported_round"), "other", F.explode("best.both").alias("time"))
+    other_min = F.element_at("other", F.col("time.batch"))
+    return found.select("study_id", "round", F.col("time.batch").alias("batch"), "reported_study_id", "reported_round",
+                        F.col("time.cycle_min").alias("measured_min"), other_min.alias("reported_min"), (F.abs(F.col("time.cycle_min") - other_min) <= tol).alias("agrees"))

@@ -118,3 +118,18 @@ def pv_temperature_coefficients(sweeps: DataFrame) -> DataFrame:
 
     return fit.select("campaign_id", F.col("voc_points").alias("sweeps"), F.col("voc_slope").alias("voc_slope_v_per_k"),
                       percent("voc").alias("voc_pct_per_k"), F.col("pmax_slope").alias("pmax_slope_w_per_k"), percent("pmax").alias("pmax_pct_per_k"))
+
+
+def pv_power_at_stc(points: DataFrame, sweeps: DataFrame, temperature_sweeps: DataFrame) -> DataFrame:
+    """Peak power and efficiency of every sweep as they would be at 1000 W/m2 and 25 degrees.
+
+    Power grows with irradiance and falls with temperature at the rate fitted for
+    the campaign; without such a fit both figures are NULL.
+    """
+    peak = points.groupBy("dataset").agg(F.max(-F.col("voltage_v") * F.col("current_a")).alias("pmax_w"))
+    rates = pv_temperature_coefficients(temperature_sweeps).select("campaign_id", (F.col("pmax_pct_per_k") / 100).alias("k"))
+    at_light = F.col("pmax_w") * F.try_divide(F.lit(1000.0), F.col("irradiance_wm2"))
+    stc = F.try_divide(at_light, 1 + F.col("k") * (F.col("module_temp_c") - 25.0))
+    found = sweeps.join(peak, "dataset").join(rates, "campaign_id", "left").withColumn("pmax_stc_w", stc)
+    return found.select("dataset", "campaign_id", "pmax_w", "pmax_stc_w",
+                        F.try_divide(100.0 * F.col("pmax_stc_w"), F.col("area_cm2") / 10000 * 1000).alias("eta_stc_pct"), "inst_eta_pct")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.labels import TOPOLOGIES, canonical_name
 from ..functions.numbers import nan_to_null, rnd
 from ..operators.compare import rank_desc
+from ..operators.quantiles import exact_quantiles
 from ..operators.series import (bracket_aggs, chunk_summaries, combine_chunk_summaries, downsample,
-                                interpolation, peak_point, with_previous)
+                                interpolation, peak_point, trapezoid_segment, with_previous)
 
 READINGS = ["i_in_a", "u_in_v", "i_cap_a", "u_cap_v"]
 CLEAN_COLUMNS = ["recording_id", "test_id", "rig", "topology", "time_s", *READINGS, "logged_at"]
@@ -190,3 +191,48 @@ def write_clean_samples(samples: DataFrame, target: str, buckets: int = 64) -> D
      .write.mode("overwrite").partitionBy("recording_bucket").parquet(target))
     spark = samples.sparkSession
     return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+
+
+def recording_sample_gaps(samples: DataFrame, rates: DataFrame, multiple: float = 1.5, chunk: float = RECORDING_CHUNK_S) -> DataFrame:
+    """Steps of a recording longer than ``multiple`` times its median step: samples are missing there.
+
+    ``slow_logger`` marks recordings whose median step is itself that much longer
+    than the interval set for the logger (NULL if none is known).
+    """
+    times = samples.select("recording_id", "time_s")
+    steps = with_previous(times, "time_s", [], ["recording_id"], chunk=chunk, drop_repeats=True).where("prev_time_s is not null")
+    steps = steps.select("recording_id", F.col("prev_time_s").alias("gap_start_s"), F.col("time_s").alias("gap_end_s"),
+                         (F.col("time_s") - F.col("prev_time_s")).alias("step_s"))
+    medians = exact_quantiles(steps, ["recording_id"], "step_s", {"median_step_s": 0.5}).drop("results")
+    limits = medians.join(rates.select("recording_id", "sample_interval_s"), "recording_id", "left")
+    median = F.col("median_step_s")
+    return steps.join(limits, "recording_id").where(F.col("step_s") > multiple * median).select(
+        "recording_id", "gap_start_s", "gap_end_s", "step_s", "median_step_s",
+        (F.floor(F.col("step_s") / median + 0.5) - 1).cast("bigint").alias("missing_samples"),
+        (median > multiple * F.col("sample_interval_s")).alias("slow_logger"))
+
+
+def capacitor_charge_cycles(samples: DataFrame, empty: float = 0.5, full: float = 2.0, chunk: float = RECORDING_CHUNK_S) -> DataFrame:
+    """Every charging cycle of every recording: its time span, samples, peak capacitor voltage and energy.
+
+    A cycle ends where the capacitor is found empty after having been full in
+    it. So a cycle starts at each empty sample whose last empty or full one
+    before it was full; noise around one of the limits starts none.
+    """
+    key = ["recording_id"]
+    readings = normalized_samples(samples).select("recording_id", "time_s", "u_cap_v", (F.col("u_cap_v") * F.col("i_cap_a")).alias("p"))
+    u = F.col("u_cap_v")
+    marks = readings.where((u < empty) | (u > full)).select("recording_id", "time_s", (u > full).alias("full"))
+    starts = (with_previous(marks, "time_s", ["full"], key, chunk=chunk, drop_repeats=True)
+              .where(~F.col("full") & F.col("prev_full")).select("recording_id", "time_s", F.lit(1).alias("starts")))
+    stepped = (with_previous(readings, "time_s", ["p"], key, chunk=chunk, drop_repeats=True)
+               .join(starts, ["recording_id", "time_s"], "left").fillna(0, ["starts"])
+               .withColumn("_chunk", F.floor(F.col("time_s") / chunk)))
+    before = Window.partitionBy("recording_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (stepped.groupBy("recording_id", "_chunk").agg(F.sum("starts").alias("_starts"))
+              .select("recording_id", "_chunk", F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy("recording_id", "_chunk").orderBy("time_s")
+    numbered = stepped.join(chunks, ["recording_id", "_chunk"]).withColumn("cycle", 1 + F.col("_before") + F.sum("starts").over(inside))
+    return numbered.groupBy("recording_id", "cycle").agg(
+        F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s"), F.count("*").alias("samples"), F.max("u_cap_v").alias("u_cap_max_v"),
+        F.sum(F.when(F.col("starts") == 0, trapezoid_segment("p", "time_s"))).alias("e_cap_j"))

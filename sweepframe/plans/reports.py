@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_text import (array_length, field, is_number, is_string, parse_object, string_field,
+from ..functions.json_text import (array_length, field, is_number, is_string, number_field, parse_object, string_field,
                                    strip_fences)
 
 # Keys of a report answer with a fixed meaning; every other numeric key is a measured value.
@@ -167,3 +167,20 @@ def extract_report_fields_model(documents: DataFrame, model_factory: Callable[[]
             yield pd.DataFrame({"provider": provider, "doc_ref": pdf["doc_ref"], "body": bodies, "error": errors})
 
     return documents.select("doc_ref", "text").mapInPandas(call, REPORT_RESPONSE_SCHEMA)
+
+
+def product_report_history(responses: DataFrame) -> DataFrame:
+    """Each product's reports together: their number, anomalies, first and last capacity retention, and latest actions.
+
+    Of several valid answers about one document the latest counts.
+    """
+    order = F.struct("received_at", "response_id")
+    parsed = parsed_reports(responses).where("_v is not null")
+    last = parsed.groupBy("doc_ref").agg(F.max_by("_v", order).alias("_v"), F.max(order).alias("at"))
+    product, retention = string_field(F.col("_v"), "product"), number_field(F.col("_v"), "capacity_retention_pct")
+    docs = last.select("doc_ref", "at", product.alias("product"), array_length(F.col("_v"), "anomalies").alias("anomalies"),
+                       F.when(retention.between(0, 120), retention).alias("retention"), _actions(F.col("_v")).alias("actions"))
+    known = F.when(F.col("retention").isNotNull(), F.col("at"))
+    return docs.where("product != ''").groupBy("product").agg(
+        F.count("*").alias("reports"), F.sum("anomalies").alias("anomalies"), F.min_by("retention", known).alias("retention_first_pct"),
+        F.max_by("retention", known).alias("retention_last_pct"), F.max_by("doc_ref", "at").alias("last_doc_ref"), F.max_by("actions", "at").alias("last_actions"))

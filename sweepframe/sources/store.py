@@ -3,8 +3,10 @@
 A stored table is a folder of versions. A merge writes its own rows as the next
 version and neither reads nor changes what is stored; readers take, for each
 key, the rows of the latest version that has it. A version counts once its
-write has finished, so a crash leaves the table as it was, and writing the same
-version again (a replayed micro-batch) gives the same table.
+write has finished, so a crash leaves the table as it was. A merge may carry a
+label, such as a stream's id and batch number; what is stored under a label is
+not stored again, so a replayed micro-batch changes nothing. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ class Part(NamedTuple):
     version: int
     kind: str
     path: str
+    label: str
 
 
 def finished_parts(spark: SparkSession, target: str) -> list[Part]:
@@ -36,9 +39,9 @@ def finished_parts(spark: SparkSession, target: str) -> list[Part]:
     parts = []
     for status in fs.listStatus(folder):
         path = status.getPath()
-        kind, _, version = path.getName().partition("-")
+        kind, version, label = (path.getName() + "--").split("-", 2)
         if kind in ("whole", "merge") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            parts.append(Part(int(version), kind, path.toString()))
+            parts.append(Part(int(version), kind, path.toString(), label[:-2]))
     return sorted(parts)
 
 
@@ -53,9 +56,9 @@ def next_version(spark: SparkSession, target: str) -> int:
     return max((p.version for p in finished_parts(spark, target)), default=-1) + 1
 
 
-def write_part(rows: DataFrame, target: str, kind: str, version: int) -> None:
-    (rows.withColumn(VERSION, F.lit(version).cast("long")).write.mode("overwrite")
-     .parquet(f"{target}/{kind}-{version}"))
+def write_part(rows: DataFrame, target: str, kind: str, version: int, label: str | None = None) -> None:
+    name = f"{kind}-{version}-{label}" if label else f"{kind}-{version}"
+    rows.withColumn(VERSION, F.lit(version).cast("long")).write.mode("overwrite").parquet(f"{target}/{name}")
 
 
 def replace_table(rows: DataFrame, target: str) -> None:
@@ -63,22 +66,19 @@ def replace_table(rows: DataFrame, target: str) -> None:
     write_part(rows, target, "whole", next_version(rows.sparkSession, target))
 
 
-def upsert(batch: DataFrame, target: str, version: int | None = None) -> None:
+def is_stored(spark: SparkSession, target: str, label: str) -> bool:
+    """Whether a merge of this label has been stored."""
+    return any(p.label == label for p in finished_parts(spark, target))
+
+
+def upsert(batch: DataFrame, target: str, label: str | None = None) -> None:
     """Merge ``batch`` into the table at ``target``: its rows replace stored ones with the same key.
 
-    ``version`` names the merge, as a stream's batch number does, so that a
-    repeat replaces itself; without it the merge comes after all others. A
-    version that a whole table already covers can only be a repeat.
+    The merge comes after all others. With a ``label`` that is stored already, nothing happens.
     """
     spark = batch.sparkSession
-    if version is None:
-        version = next_version(spark, target)
-    parts = finished_parts(spark, target)
-    if any(p.kind == "whole" and p.version >= version for p in parts):
-        if not any(p.kind == "merge" and p.version == version for p in parts):
-            raise ValueError(f"{target} was replaced as version {version} or later; merge with a higher version")
-        return
-    write_part(batch, target, "merge", version)
+    if label is None or not is_stored(spark, target, label):
+        write_part(batch, target, "merge", next_version(spark, target), label)
 
 
 def read_versions(spark: SparkSession, target: str) -> DataFrame:

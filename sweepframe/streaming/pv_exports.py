@@ -8,23 +8,26 @@ earlier ones, other datasets stay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.loaders import PV_SUMMARY_COLUMNS, pv_raw_points, pv_summaries
 from ..sources.layouts import strip_xlsx
 from ..sources.store import read_table_at, upsert
+from . import batch_label
 
 
 def merge_exports(cells: DataFrame, manifest: DataFrame, summary_table: str, points_table: str,
-                  version: int | None = None) -> None:
+                  label: str | None = None) -> None:
     """Load the batch's workbooks and merge them into the stored tables by dataset.
 
-    Every workbook also leaves a row without a sample number among the points,
-    so that one sent again without points replaces those it had.
+    Every workbook leaves a row in both tables, also without a summary sheet
+    or points, so that one sent again without them replaces those it had.
     """
-    upsert(pv_summaries(cells, manifest), summary_table, version)
     sent = cells.select(strip_xlsx("file").alias("dataset")).distinct()
-    upsert(pv_raw_points(cells).unionByName(sent, allowMissingColumns=True), points_table, version)
+    summaries = pv_summaries(cells, manifest).withColumn("summarised", F.lit(True))
+    upsert(sent.join(summaries, "dataset", "left"), summary_table, label)
+    upsert(pv_raw_points(cells).unionByName(sent, allowMissingColumns=True), points_table, label)
 
 
 def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame, summary_table: str,
@@ -34,7 +37,7 @@ def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_exports(batch, manifest, summary_table, points_table, batch_id)
+            merge_exports(batch, manifest, summary_table, points_table, batch_label(batch, batch_id))
         finally:
             batch.unpersist()
 
@@ -45,7 +48,7 @@ def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame
 
 
 def summary_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_table_at(spark, table, ["dataset"]).select(*PV_SUMMARY_COLUMNS)
+    return read_table_at(spark, table, ["dataset"]).where("summarised").select(*PV_SUMMARY_COLUMNS)
 
 
 def points_table(spark: SparkSession, table: str) -> DataFrame:

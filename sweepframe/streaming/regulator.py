@@ -2,10 +2,10 @@
 
 Samples may arrive late, however far behind their recording; none is dropped
 for lateness, so there is no watermark. Instead of keeping per-recording state
-in memory, the stored samples are the state: every micro-batch appends its
-own in order of days, and readers drop repeats. The energy of a recording is kept as
+in memory, the stored samples are the state: every micro-batch adds those that
+are not stored yet, in order of recordings. The energy of a recording is kept as
 per-time-bucket summaries. A late sample only makes its own bucket be
-recomputed, from the days around it; whole-recording totals combine the buckets.
+recomputed; whole-recording totals combine the buckets.
 """
 
 from __future__ import annotations
@@ -16,31 +16,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.regulator import (CLEAN_COLUMNS, RECORDING_CHUNK_S, clean_regulator_samples, energy_from_summaries,
                                recording_chunk_summaries)
-from ..sources.store import read_table_at, read_versions, upsert
+from ..sources.store import current_parts, read_table_at, read_versions, upsert
+from . import batch_label
 
-DAY = "logged_day"
+SAMPLE_KEY = ["recording_id", "time_s"]
 
 
-def append_samples(batch: DataFrame, table: str, version: int) -> None:
-    """Store the batch's clean samples in order of the day they were logged on, so that readers skip other days."""
-    upsert(clean_regulator_samples(batch).withColumn(DAY, F.to_date("logged_at")).sortWithinPartitions(DAY), table, version)
+def stored_near(batch: DataFrame, table: str) -> DataFrame | None:
+    """Stored samples from the batch's first recording to its last; files lie in that order, so readers skip others."""
+    spark = batch.sparkSession
+    if not current_parts(spark, table):
+        return None
+    first, last = batch.agg(F.min("recording_id"), F.max("recording_id")).first()
+    return read_versions(spark, table).where(F.col("recording_id").between(first, last))
 
 
-def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str, version: int,
-                            chunk: float = RECORDING_CHUNK_S) -> None:
-    """Recompute the energy summaries of every time bucket the batch touched, from the stored samples.
+def append_samples(batch: DataFrame, table: str, label: str) -> None:
+    """Store the batch's clean samples, without those that are stored already."""
+    fresh, stored = clean_regulator_samples(batch), stored_near(batch, table)
+    if stored is not None:
+        fresh = fresh.join(stored.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
+    upsert(fresh.sortWithinPartitions(*SAMPLE_KEY), table, label)
+
 
-    A time bucket is far shorter than a day, so its samples lie on the days of
-    the batch or next to them; samples without a log time are always read.
-    """
+def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str, label: str,
+                            chunk: float = RECORDING_CHUNK_S) -> None:
+    """Recompute the energy summaries of every time bucket the batch touched, from all its stored samples."""
     bucket = F.floor(F.col("time_s") / F.lit(chunk)).alias("_chunk")
-    days = [r[0] for r in batch.select(F.explode(F.array(*[F.date_add(F.to_date("logged_at"), d) for d in (-1, 0, 1)])))
-            .distinct().collect() if r[0]]
-    near = F.col(DAY).isNull() | F.col(DAY).isin(days) if days else F.lit(True)
-    stored = read_versions(batch.sparkSession, table).where(near)
-    rows = (stored.withColumn("_chunk", bucket)
+    rows = (stored_near(batch, table).withColumn("_chunk", bucket)
             .join(batch.select("recording_id", bucket).distinct(), ["recording_id", "_chunk"], "left_semi"))
-    upsert(recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk), summaries, version)
+    upsert(recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk), summaries, label)
 
 
 def _source(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -52,7 +57,7 @@ def start_regulator_ingest(spark: SparkSession, source: str, table: str, checkpo
                            files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream sample files from ``source`` into the clean table at ``table``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        append_samples(batch, table, batch_id)
+        append_samples(batch, table, batch_label(batch, batch_id))
 
     writer = (_source(spark, source, schema, files_per_trigger).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint))
@@ -66,8 +71,8 @@ def start_recording_energy(spark: SparkSession, source: str, table: str, summari
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            append_samples(batch, table, batch_id)
-            refresh_chunk_summaries(batch, table, summaries, batch_id)
+            append_samples(batch, table, batch_label(batch, batch_id))
+            refresh_chunk_summaries(batch, table, summaries, batch_label(batch, batch_id))
         finally:
             batch.unpersist()
 
@@ -79,7 +84,7 @@ def start_recording_energy(spark: SparkSession, source: str, table: str, summari
 
 def clean_table(spark: SparkSession, table: str) -> DataFrame:
     """The streamed clean sample table."""
-    return read_versions(spark, table).dropDuplicates(["recording_id", "time_s"]).select(*CLEAN_COLUMNS)
+    return read_versions(spark, table).select(*CLEAN_COLUMNS)
 
 
 def recording_energy_table(spark: SparkSession, summaries: str) -> DataFrame:

@@ -10,8 +10,6 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from sweepframe.sources.tables import MEASUREMENT_TABLES, table_path
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
@@ -38,10 +36,8 @@ def local_spark() -> SparkSession:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in MEASUREMENT_TABLES:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     return con
 
 

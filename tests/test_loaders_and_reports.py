@@ -119,3 +119,14 @@ def test_efficiency_line_over_loads(spark):
 def test_accuracy_of_a_provider_without_scores_is_one_row(spark):
     scores = spark.createDataFrame([], "provider string, state string")
     assert [tuple(r) for r in accuracy(scores, "baseline").collect()] == [("baseline", 0, 0, 0, 0, None)]
+
+
+def test_product_history_follows_the_latest_answers(spark):
+    # Model answers made up for this test.
+    answers = [("d1", 1, '{"product": "P", "capacity_retention_pct": 90, "anomalies": ["a"], "recommended_actions": ["x"]}'),
+               ("d1", 2, '```json\n{"product": "P", "capacity_retention_pct": 80, "anomalies": ["a", "b"]}```'), ("d1", 3, "no answer"),
+               ("d2", 4, '{"product": "P", "capacity_retention_pct": "70", "recommended_actions": ["y", "y"]}'),
+               ("d3", 0, '{"product": "P", "capacity_retention_pct": 99}'), ("d4", 5, '{"product": ""}'), ("d5", 6, '{"product": "p"}')]
+    rows = spark.createDataFrame([(i, d, at, b, "report") for i, (d, at, b) in enumerate(answers)], "response_id long, doc_ref string, received_at long, body string, doc_kind string")
+    found = {r[0]: tuple(r[1:]) for r in reports.product_report_history(rows).collect()}
+    assert found == {"P": (3, 2, 99.0, 80.0, "d2", ["y", "y"]), "p": (1, 0, None, None, "d5", [])}

@@ -7,10 +7,13 @@ batch jobs over the whole input.
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from sweepframe import jobs
+from sweepframe.plans.regulator import clean_regulator_samples
+from sweepframe.sources.store import replace_table
 from sweepframe.streaming import regulator
 from tests.helpers import frames_differ, scale_dir
 
@@ -47,3 +50,32 @@ def test_running_energy_equals_batch_energy(spark):
     want = jobs.recording_energy(spark, scale_dir("odd")).toPandas()
     msg = frames_differ(regulator.recording_energy_table(spark, summ), want, ["recording_id"], rel=1e-9)
     assert msg is None, msg
+
+
+def _land(spark, rows, folder):
+    spark.createDataFrame(rows, "recording_id long, test_id long, rig string, topology string, time_s double, i_in_a double, u_in_v double,"
+                          " i_cap_a double, u_cap_v double, logged_at timestamp").coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).schema
+
+
+def _sample(recording, time_s, day=1):
+    return recording, 1, "RG-1", "PWM", time_s, 1.0, 2.0, 1.0, 1.0, datetime(2025, 3, day)
+
+
+def test_a_new_checkpoint_adds_and_repeats_write_nothing(spark):
+    base = tempfile.mkdtemp(prefix="sweepframe-stream-")
+    table = f"{base}/table"
+    replace_table(clean_regulator_samples(spark.createDataFrame([_sample(9, 0.0)], _land(spark, [_sample(1, 0.0)], f"{base}/a"))), table)
+    for name, rows in (("b", [_sample(1, 0.0), _sample(1, 1.0)]), ("c", [_sample(2, 0.0)]), ("d", [_sample(1, 1.0), _sample(1, 0.0)])):
+        schema = _land(spark, rows, f"{base}/{name}")
+        regulator.start_regulator_ingest(spark, f"{base}/{name}", table, f"{base}/ckpt-{name}", schema).awaitTermination()
+    assert sorted((r["recording_id"], r["time_s"]) for r in regulator.clean_table(spark, table).collect()) == [(1, 0.0), (1, 1.0), (2, 0.0), (9, 0.0)]
+
+
+def test_a_sample_logged_days_late_counts(spark):
+    base = tempfile.mkdtemp(prefix="sweepframe-stream-")
+    for rows in ([_sample(1, 0.0), _sample(1, 1.0), _sample(1, 3.0)], [_sample(1, 2.0, day=5)]):
+        schema = _land(spark, rows, f"{base}/in")
+        regulator.start_recording_energy(spark, f"{base}/in", f"{base}/table", f"{base}/sums", f"{base}/ckpt", schema).awaitTermination()
+    row = regulator.recording_energy_table(spark, f"{base}/sums").first()
+    assert (row["samples"], row["e_cap_j"], row["e_in_j"]) == (4, 3.0, 6.0)

@@ -94,20 +94,23 @@ def test_merges_replace_by_key_repeat_and_survive_a_crash(spark):
 
     replace_table(rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0)), target)
     for _ in range(2):
-        upsert(rows(("a", 1, 10.0), ("d", 1, 5.0)), target, version=1)
+        upsert(rows(("a", 1, 10.0), ("d", 1, 5.0)), target, label="stream-1")
         assert stored() == [("a", 1, 10.0), ("b", 1, 3.0), ("d", 1, 5.0)]
 
     fails = F.when(F.col("n") == 2, F.raise_error(F.lit("made-up crash"))).otherwise(F.col("v")).cast("double")
     with pytest.raises(Exception, match="made-up crash"):
-        upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)).withColumn("v", fails), target, version=2)
+        upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)).withColumn("v", fails), target, label="stream-2")
     assert stored() == [("a", 1, 10.0), ("b", 1, 3.0), ("d", 1, 5.0)]
-    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, version=2)
+    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, label="stream-2")
     after = [("a", 1, 10.0), ("b", 1, 7.0), ("b", 2, 8.0), ("d", 1, 5.0)]
     assert stored() == after
 
     compact(spark, target, ["ds"])
-    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, version=2)
+    upsert(rows(("b", 1, 7.0), ("b", 2, 8.0)), target, label="stream-2")
     assert stored() == after
-    with pytest.raises(ValueError):
-        replace_table(rows(("a", 1, 1.0)), target)
-        upsert(rows(("a", 1, 2.0)), target, version=0)
+
+    upsert(rows(("c", 1, 1.0)), target, label="other-1")
+    assert stored() == sorted([*after, ("c", 1, 1.0)])
+    replace_table(rows(("a", 1, 1.0)), target)
+    upsert(rows(("b", 1, 2.0)), target, label="other-2")
+    assert stored() == [("a", 1, 1.0), ("b", 1, 2.0)]
