@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import battery, extraction, hydrogen, loaders, production, pv, regulator, reports, suites, workbooks
+from .plans import battery, extraction, hydrogen, intake, loaders, production, pv, regulator, reports, suites, workbooks
 from .session import new_output_dir
 from .sources.tables import MEASUREMENT_TABLES, audit_tables as audit, read_table
 
@@ -391,6 +391,18 @@ def load_production_workbooks(spark: SparkSession, data_dir: str, target: str |
     return loaders.load_production_workbooks(_cells(spark, data_dir), out)
 
 
+def workbook_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A mixed folder of workbooks sorted by content and loaded; what became of each file."""
+    out = target or new_output_dir(spark, "workbook_intake")
+    return intake.load_mixed_workbooks(_cells(spark, data_dir), _t(spark, data_dir, "pv_sweeps"), out)
+
+
+def workbooks_to_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw workbooks of every kind through loading and all analyses to stored results; pass ``target`` again to resume."""
+    out = target or new_output_dir(spark, "workbooks_to_results")
+    return intake.workbooks_to_results(_cells(spark, data_dir), _t(spark, data_dir, "pv_sweeps"), out)
+
+
 def electrolyzer_load_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faradaic efficiency against current across each test's loads, as a fitted line."""
     return hydrogen.electrolyzer_load_curve_fit(_t(spark, data_dir, "bench_samples"), _t(spark, data_dir, "electrolyzer_load_samples"))

@@ -116,8 +116,8 @@ def fitted_curve_samples(points: DataFrame, n: int = 20) -> DataFrame:
 
 
 def dedupe_bench(samples: DataFrame) -> DataFrame:
-    """Bench samples with exact repeats collapsed; repeats share the series key."""
-    return samples.dropDuplicates(BENCH_KEY)
+    """Bench samples with exact repeats collapsed; repeats share the series key and phase."""
+    return samples.dropDuplicates([*BENCH_KEY, "phase"])
 
 
 def phase_energy(cycle: DataFrame, chunk: float = BENCH_CHUNK_S) -> DataFrame:

@@ -15,6 +15,7 @@ from ..functions.numbers import PLAIN_DECIMAL, decimal_comma_text, parse_decimal
 from ..sources import layouts
 from ..sources.layouts import extract_key_values, sheet_cells, strip_xlsx
 from ..sources.store import read_table_at, replace_table, upsert
+from ..sources.table_sets import write_tables
 from . import workbooks as wb
 from .extraction import PV_FIELDS, TRUTH_COLUMNS, SUMMARY_SHEET
 
@@ -86,7 +87,7 @@ def upsert_pv_measurements(batch: DataFrame, target: str) -> DataFrame:
 
 # Battery workbooks
 
-def _battery_read_cells(cells: DataFrame) -> DataFrame:
+def _battery_read_cells(sheets: DataFrame) -> DataFrame:
     """The cells the battery loader reads, tagged with whether each is a label cell."""
     r, c = F.col("row_no"), F.col("col_no")
     faraday = F.lit(False)
@@ -95,24 +96,24 @@ def _battery_read_cells(cells: DataFrame) -> DataFrame:
     soc = r.between(*wb.SOC_ROWS) & c.between(5, 14)
     ui = r.between(*wb.UI_ROWS) & c.between(17, 23)
     cycle = r.between(*wb.CYCLE_ROWS) & c.isin([col for _, t, v in wb.CYCLE_GROUPS for col in (t, v)])
-    b = wb.battery_cells(cells).where(faraday | soc | ui | cycle)
+    b = sheets.where(faraday | soc | ui | cycle)
     return b.withColumn("_label", (c == 5) & r.between(*wb.SOC_ROWS))
 
 
-def battery_rejections(cells: DataFrame) -> DataFrame:
-    """Per battery workbook: whether it holds an unreadable value or an unknown label."""
-    read = _battery_read_cells(cells)
+def battery_rejections(sheets: DataFrame) -> DataFrame:
+    """Per battery lab sheet: whether it holds an unreadable value or an unknown label."""
+    read = _battery_read_cells(sheets)
     bad_value = ~F.col("_label") & (F.col("kind") != "number") & ~decimal_comma_text("text").rlike(PLAIN_DECIMAL)
     bad_label = F.col("_label") & map_label("text", BATTERY_LABELS).isNull()
-    files = wb.battery_cells(cells).select("file").distinct()
+    files = sheets.select("file").distinct()
     flags = read.groupBy("file").agg(F.max(bad_value | bad_label).alias("rejected"))
     return files.join(flags, "file", "left").select("file", F.coalesce("rejected", F.lit(False)).alias("rejected"))
 
 
-def battery_tables(cells: DataFrame) -> dict[str, DataFrame]:
-    """The four typed battery tables of every accepted workbook, keyed by file."""
-    accepted = battery_rejections(cells).where(~F.col("rejected")).select("file")
-    b = wb.battery_cells(cells).join(accepted, "file", "left_semi")
+def battery_tables(sheets: DataFrame) -> dict[str, DataFrame]:
+    """The four typed battery tables of every accepted lab sheet, keyed by file."""
+    accepted = battery_rejections(sheets).where(~F.col("rejected")).select("file")
+    b = sheets.join(accepted, "file", "left_semi")
     v = cell_value()
     far = layouts.extract_named_cells(b, wb.FARADAY_CELLS, value=v)
     faraday = far.select("file", F.col("electrode1_before").alias("electrode1_before_g"),
@@ -153,14 +154,12 @@ def load_battery_workbooks(cells: DataFrame, target: str) -> DataFrame:
     Audit rows: ``(file, table_name, rows)`` for each accepted file and table,
     and ``(file, 'rejected', 0)`` for each rejected file.
     """
-    spark = cells.sparkSession
     audits = []
-    for name, df in battery_tables(cells).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        written = spark.read.parquet(f"{target}/{name}")
+    sheets = wb.battery_cells(cells)
+    for name, written in write_tables(battery_tables(sheets), target).items():
         audits.append(written.groupBy("file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                       .select("file", F.lit(name).alias("table_name"), "rows"))
-    rejected = battery_rejections(cells).where(F.col("rejected")).select(
+    rejected = battery_rejections(sheets).where(F.col("rejected")).select(
         "file", F.lit("rejected").alias("table_name"), F.lit(0).cast("bigint").alias("rows"))
     out = rejected
     for a in audits:
@@ -259,11 +258,9 @@ def hydrogen_tables(cells: DataFrame) -> dict[str, DataFrame]:
 
 def load_hydrogen_workbooks(cells: DataFrame, target: str) -> DataFrame:
     """Write the nine hydrogen tables below ``target``; returns ``(table_name, rows)`` per table."""
-    spark = cells.sparkSession
     audits = []
-    for name, df in hydrogen_tables(cells).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        audits.append(spark.read.parquet(f"{target}/{name}").groupBy().agg(
+    for name, written in write_tables(hydrogen_tables(cells), target).items():
+        audits.append(written.groupBy().agg(
             F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     out = audits[0]
     for a in audits[1:]:

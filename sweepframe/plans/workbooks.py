@@ -78,9 +78,9 @@ def extract_offset_blocks(cells: DataFrame) -> DataFrame:
                       *[f"{f}_{s}" for f in ROUND_ANCHORS for s in ("kind", "num")])
 
 
-def extract_header_table(cells: DataFrame) -> DataFrame:
+def extract_header_table(cells: DataFrame, prefix: str | None = DISCHARGE_PREFIX) -> DataFrame:
     """Capacitor discharge exports with columns picked and renamed by header text."""
-    files = sheet_cells(cells, None, DISCHARGE_PREFIX)
+    files = sheet_cells(cells, None, prefix)
     out = layouts.extract_header_table(files, DISCHARGE_HEADERS)
     run = F.regexp_extract(F.col("file"), r"_run([0-9]+)", 1).try_cast("bigint")
     return out.select("file", run.alias("run"), "row_no", *DISCHARGE_HEADERS.values())
@@ -132,22 +132,26 @@ def render_sheet_text(cells: DataFrame) -> DataFrame:
     return layouts.render_sheet_text(cells)
 
 
-def find_duplicate_workbooks(cells: DataFrame) -> DataFrame:
-    """Workbooks whose cell sets are identical under different file names.
-
-    Each file gets a content signature: the cell count and two independent
-    64-bit hashes of its distinct cells combined with XOR, which does not depend
-    on cell order. Files are grouped by signature with one aggregate; no pair of
-    files is ever compared.
+def content_fingerprints(cells: DataFrame) -> DataFrame:
+    """A fingerprint (``n``, ``h1``, ``h2``) of each file: the number of its distinct cells and two
+    independent 64-bit hashes of them, combined with XOR, which does not depend on their order.
     """
     distinct_cells = cells.select(*layouts.CELL_COLUMNS).dropDuplicates(
         ["file", "sheet", "row_no", "col_no", "kind", "num", "text"])
     content = [F.col("sheet"), F.col("row_no"), F.col("col_no"), F.col("kind"), F.col("num"),
                F.col("num").isNull(), F.col("text")]
-    sig = distinct_cells.groupBy("file").agg(
+    return distinct_cells.groupBy("file").agg(
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64(F.lit("a"), *content)).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("b"), *content)).alias("h2"))
+
+
+def find_duplicate_workbooks(cells: DataFrame) -> DataFrame:
+    """Workbooks whose cell sets are identical under different file names, grouped by fingerprint.
+
+    No pair of files is ever compared.
+    """
+    sig = content_fingerprints(cells)
     groups = sig.groupBy("n", "h1", "h2").agg(
         F.min("file").alias("group_file"), F.count(F.lit(1)).cast("bigint").alias("group_size"))
     dup = groups.where(F.col("group_size") > 1)
