@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import battery, extraction, hydrogen, intake, loaders, production, pv, regulator, reports, suites, workbooks
+from .plans import (battery, extraction, hydrogen, intake, loaders, model_answers, production, pv, regulator, reports, suites,
+                    workbooks)
 from .session import new_output_dir
 from .sources.tables import MEASUREMENT_TABLES, audit_tables as audit, read_table
 
@@ -295,6 +296,14 @@ def extract_fields_model(spark: SparkSession, data_dir: str, model_factory=None,
     return extraction.extract_fields_model(texts, model_factory, provider)
 
 
+def refresh_model_extraction(spark: SparkSession, data_dir: str, target: str | None = None, provider: str = "provider_a",
+                             model_factory=None) -> DataFrame:
+    """The eight PV summary fields of every file, asking the model only for texts without a usable stored answer."""
+    return model_answers.refresh_model_extraction(
+        _cells(spark, data_dir), _t(spark, data_dir, "model_responses"),
+        target or new_output_dir(spark, "model_answers"), provider, model_factory)
+
+
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric fields of raw PV model answers, flagging answers that are not JSON objects."""
     return extraction.parse_model_responses(_t(spark, data_dir, "model_responses"))
