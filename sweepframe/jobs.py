@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .plans import (battery, extraction, hydrogen, intake, loaders, model_answers, production, pv, regulator, reports, suites,
                     workbooks)
 from .session import new_output_dir
-from .sources.tables import MEASUREMENT_TABLES, audit_tables as audit, read_table
+from .sources.tables import MEASUREMENT_TABLES, audit_tables as audit, read_table, write_if_valid, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -171,9 +171,9 @@ def flag_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Key, not-null and allowed-value violations of the bench series; writes the table when there are none."""
-    from .sources.tables import write_if_valid
-    samples = _t(spark, data_dir, "bench_samples")
-    violations = hydrogen.check_bench_constraints(samples)
+    samples, report = _t(spark, data_dir, "bench_samples"), new_output_dir(spark, "bench_violations")
+    write_table(hydrogen.check_bench_constraints(samples), report)
+    violations = spark.read.parquet(report)
     write_if_valid(samples, violations, target or new_output_dir(spark, "bench_samples"))
     return violations
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,17 +190,24 @@ def read_results_lines(spark, target: str) -> DataFrame:
     return spark.read.schema(RESULT_SCHEMA).json(target)
 
 
-def write_results_nested(results: DataFrame, target: str, buckets: int = 16) -> None:
-    """Extraction results in the nested shape: provider -> dataset -> field -> value.
+def write_results_nested(results: DataFrame, target: str, max_bytes: int = 32 << 20) -> None:
+    """Extraction results in the nested shape: one object per provider, dataset -> field -> value.
 
-    Each provider's datasets are split over ``buckets`` objects by a hash of the
-    dataset name, so no single object (or task) must hold a provider's whole
-    output; reading the objects back gives the same rows.
+    A provider whose datasets take more than ``max_bytes`` gets several objects,
+    each within that size unless a single dataset exceeds it. Reading them back
+    gives the same rows.
     """
     per_doc = results.groupBy("provider", "dataset").agg(
         F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
-    bucket = F.pmod(F.xxhash64("dataset"), F.lit(buckets))
-    nested = per_doc.groupBy("provider", bucket.alias("_bucket")).agg(
+    per_doc = per_doc.withColumn("_bytes", F.octet_length(F.to_json(F.struct("dataset", "fields"), {"ignoreNullFields": "false"})).cast("long"))
+    buckets = per_doc.groupBy("provider").agg(F.ceil(F.sum("_bytes") / max_bytes).alias("_buckets"))
+    # Running sizes are taken within buckets of about one object each, so no task orders a whole provider.
+    running = F.sum("_bytes").over(Window.partitionBy("provider", "_bucket").orderBy("dataset").rowsBetween(Window.unboundedPreceding, 0))
+    sized = (per_doc.join(buckets, per_doc["provider"].eqNullSafe(buckets["provider"])).drop(buckets["provider"])
+             .withColumn("_bucket", F.pmod(F.xxhash64("dataset"), "_buckets")).withColumn("_end", running))
+    first, last = F.floor((F.col("_end") - F.col("_bytes")) / max_bytes), F.floor((F.col("_end") - 1) / max_bytes)
+    # A dataset across the edge of two objects gets one of its own.
+    nested = sized.groupBy("provider", "_bucket", first.alias("_object"), (first < last).alias("_alone")).agg(
         F.map_from_entries(F.collect_list(F.struct("dataset", "fields"))).alias("files"))
     nested.select("provider", "files").write.mode("overwrite").json(target)
 

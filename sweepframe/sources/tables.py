@@ -82,26 +82,16 @@ def check_constraints(df: DataFrame, primary_key: list[str],
     row per rule and key value with at least one offending row, with the number
     of offending rows; the primary-key rule counts every row sharing the key.
     """
-    key_cols = [F.col(c) for c in primary_key]
-    rules = []
-    rules.append(
-        df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-        .select(F.lit("primary_key").alias("rule"), *primary_key, "rows"))
-    for name, offends in {**(not_null or {}), **(checks or {})}.items():
-        rules.append(
-            df.where(F.coalesce(offends, F.lit(False)))
-            .groupBy(*key_cols).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("rule"), *primary_key, "rows"))
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("rows", F.col("rows").cast("bigint"))
+    offending = {"primary_key": F.when(F.count("*") > 1, F.count("*")).otherwise(0)}
+    offending |= {name: F.count_if(offends) for name, offends in {**(not_null or {}), **(checks or {})}.items()}
+    counts = F.array(*[F.struct(F.lit(name).alias("rule"), rows.cast("bigint").alias("rows")) for name, rows in offending.items()])
+    by_key = df.groupBy(*primary_key).agg(counts.alias("_rules"))
+    return by_key.select(*primary_key, F.inline("_rules")).where("rows > 0").select("rule", *primary_key, "rows")
 
 
 def write_if_valid(df: DataFrame, violations: DataFrame, target: str, **kwargs) -> bool:
     """Write ``df`` only when ``violations`` is empty; returns whether it wrote."""
-    if violations.limit(1).count() > 0:
+    if not violations.isEmpty():
         return False
     write_table(df, target, **kwargs)
     return True
