@@ -90,6 +90,18 @@ def best_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table({"_query": asked[row[kept]], "_own": own[row[kept]], "_id": ids[column[kept]], "_score": score[kept].astype(np.int64)}, MATCHES)
 
 
+def visited_blocks(blocks: DataFrame, visits: DataFrame, query_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Vectors and the queries that visit their ``_ring``, each with the ``_group`` in which they meet.
+
+    A ring's queries are split into groups of about ``query_rows``. A vector is
+    copied once for every group of its own ring, and not at all if no query visits.
+    """
+    groups = visits.groupBy("_ring").agg(F.ceil(F.count("*") / query_rows).alias("_groups"))
+    sent = blocks.join(F.broadcast(groups), "_ring").withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1)))
+    asking = visits.join(F.broadcast(groups), "_ring").withColumn("_group", F.pmod(F.xxhash64("_query"), "_groups"))
+    return sent.drop("_groups"), asking.drop("_groups")
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int, id: str = "id", vector: str = "vector",
                 pivots: int | None = None, sample_rows: int = 4000) -> DataFrame:
     """The k vectors of highest inner product for every query, other than those with the query's own id.
@@ -140,10 +152,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, id: str = "id",
     numbers = np.array([r[0] for r in found])
     rings = Rings(centres, numbers // RINGS, *(np.array([r[i] for r in found], np.float64) for i in (1, 2, 3)), length)
     parts = spark.createDataFrame([(r[0], -(-r[3] // BLOCK_ROWS)) for r in found], "_ring long, _parts long")
-    groups = max(1, -(-asked.count() // QUERY_ROWS))
     blocks = (placed.join(F.broadcast(parts), "_ring")
               .withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts"))
-              .select("_id", "_vector", "_ring", "_part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_group")))
+              .select("_id", "_vector", "_ring", "_part"))
     asked = asked.select(F.xxhash64("_id", "_vector").alias("_query"), F.col("_id").alias("_own"), "_vector")
 
     def search(visits: DataFrame, choose) -> DataFrame:
@@ -157,13 +168,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, id: str = "id",
                                                  names=[*batch.schema.names, "_rings"])
 
         schema = "_query long, _own long, _vector array<long>, _floor long, _rings array<long>"
-        visiting = (visits.select("_query", "_own", "_vector", "_floor").mapInArrow(visit, schema)
-                    .withColumn("_ring", F.explode("_rings")).drop("_rings")
-                    .join(F.broadcast(parts), "_ring")
-                    .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
-                    .withColumn("_group", F.pmod(F.xxhash64("_query"), F.lit(groups)).cast("int")).drop("_parts"))
+        chosen = stored(visits.select("_query", "_own", "_vector", "_floor").mapInArrow(visit, schema), "visits")
+        sent, asking = visited_blocks(blocks, chosen.withColumn("_ring", F.explode("_rings")).drop("_rings"), QUERY_ROWS)
+        visiting = (asking.join(F.broadcast(parts), "_ring")
+                    .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts"))
         keys = ["_ring", "_part", "_group"]
-        return blocks.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInArrow(
+        return sent.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInArrow(
             lambda block, asking: best_in_block(block, asking, k), "_query long, _own long, _id long, _score long")
 
     def nearest(bounds: np.ndarray, _: np.ndarray | None = None) -> list[np.ndarray]:

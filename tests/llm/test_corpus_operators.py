@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language, one_of_each
-from sweepframe.llm import shingle_join
+from sweepframe.llm import shingle_join, vector_search
 from sweepframe.llm.benchmark_overlap import find_benchmark_passages
 from sweepframe.llm.components import connected_components
 from sweepframe.llm.language_id import identify_languages, learn_languages
@@ -90,7 +90,9 @@ def test_longest_url_rule_decides(spark):
     assert {r["verdict"] for r in found if r["rule"] is None} == {"allow"}
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("query_rows", [4096, 5])
+def test_vector_search_equals_brute_force(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(3)
     vectors = rng.integers(-20, 20, (900, 6))
     vectors[100:400] = vectors[100]
@@ -104,6 +106,15 @@ def test_vector_search_equals_brute_force(spark):
     assert [tuple(r) for r in found.to_numpy().tolist()] == [tuple(map(int, w)) for w in want]
 
 
+def test_vectors_are_copied_only_to_queries_that_visit(spark):
+    blocks = spark.createDataFrame([(i, i % 3) for i in range(30)], "_id long, _ring long")
+    visits = spark.createDataFrame([(q, 0) for q in range(100)] + [(q, 1) for q in range(5)], "_query long, _ring long")
+    sent, asking = vector_search.visited_blocks(blocks, visits, 10)
+    assert {r["_ring"]: r["count"] for r in sent.groupBy("_ring").count().collect()} == {0: 100, 1: 10}
+    met = sent.join(asking, ["_ring", "_group"]).select("_id", "_query")
+    assert met.count() == met.distinct().count() == 10 * 100 + 10 * 5
+
+
 @pytest.mark.parametrize("short_list,block", [(40, 1024), (1, 16)])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, short_list, block):
     monkeypatch.setattr(shingle_join, "SHORT_LIST", short_list)
