@@ -81,7 +81,7 @@ def load_pv_exports(cells: DataFrame, manifest: DataFrame, target: str) -> DataF
 
 def upsert_pv_measurements(batch: DataFrame, target: str) -> DataFrame:
     """Merge new module-summary rows into the stored table by dataset; returns the stored table."""
-    upsert(batch.select(*PV_SUMMARY_COLUMNS), target)
+    upsert(batch.select(*PV_SUMMARY_COLUMNS), target, key=["dataset"])
     return read_table_at(batch.sparkSession, target, ["dataset"]).select(*PV_SUMMARY_COLUMNS)
 
 

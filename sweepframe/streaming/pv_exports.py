@@ -26,8 +26,8 @@ def merge_exports(cells: DataFrame, manifest: DataFrame, summary_table: str, poi
     """
     sent = cells.select(strip_xlsx("file").alias("dataset")).distinct()
     summaries = pv_summaries(cells, manifest).withColumn("summarised", F.lit(True))
-    upsert(sent.join(summaries, "dataset", "left"), summary_table, label)
-    upsert(pv_raw_points(cells).unionByName(sent, allowMissingColumns=True), points_table, label)
+    upsert(sent.join(summaries, "dataset", "left"), summary_table, label, ["dataset"])
+    upsert(pv_raw_points(cells).unionByName(sent, allowMissingColumns=True), points_table, label, ["dataset"])
 
 
 def start_pv_export_ingest(spark: SparkSession, source: str, manifest: DataFrame, summary_table: str,

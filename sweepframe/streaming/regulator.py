@@ -20,6 +20,7 @@ from ..sources.store import current_parts, read_table_at, read_versions, upsert
 from . import batch_label
 
 SAMPLE_KEY = ["recording_id", "time_s"]
+SUMMARY_KEY = ["recording_id", "_chunk"]
 
 
 def stored_near(batch: DataFrame, table: str) -> DataFrame | None:
@@ -36,7 +37,7 @@ def append_samples(batch: DataFrame, table: str, label: str) -> None:
     fresh, stored = clean_regulator_samples(batch), stored_near(batch, table)
     if stored is not None:
         fresh = fresh.join(stored.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
-    upsert(fresh.sortWithinPartitions(*SAMPLE_KEY), table, label)
+    upsert(fresh.sortWithinPartitions(*SAMPLE_KEY), table, label, SAMPLE_KEY)
 
 
 def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str, label: str,
@@ -45,7 +46,7 @@ def refresh_chunk_summaries(batch: DataFrame, table: str, summaries: str, label:
     bucket = F.floor(F.col("time_s") / F.lit(chunk)).alias("_chunk")
     rows = (stored_near(batch, table).withColumn("_chunk", bucket)
             .join(batch.select("recording_id", bucket).distinct(), ["recording_id", "_chunk"], "left_semi"))
-    upsert(recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk), summaries, label)
+    upsert(recording_chunk_summaries(rows.select(*CLEAN_COLUMNS), chunk), summaries, label, SUMMARY_KEY)
 
 
 def _source(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -89,4 +90,4 @@ def clean_table(spark: SparkSession, table: str) -> DataFrame:
 
 def recording_energy_table(spark: SparkSession, summaries: str) -> DataFrame:
     """Current whole-recording energies from the stored bucket summaries."""
-    return energy_from_summaries(read_table_at(spark, summaries, ["recording_id", "_chunk"]))
+    return energy_from_summaries(read_table_at(spark, summaries, SUMMARY_KEY))

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sweepframe.sources import store
 from sweepframe.sources.store import compact, read_table_at, replace_table, upsert
 from sweepframe.sources.workbooks import column_number, read_workbook_cells
 
@@ -114,3 +115,20 @@ def test_merges_replace_by_key_repeat_and_survive_a_crash(spark):
     replace_table(rows(("a", 1, 1.0)), target)
     upsert(rows(("b", 1, 2.0)), target, label="other-2")
     assert stored() == [("a", 1, 1.0), ("b", 1, 2.0)]
+
+
+def test_many_merges_are_read_as_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(store, "FAN_IN", 3)
+    target, want = os.path.join(tempfile.mkdtemp(prefix="sweepframe-store-"), "t"), {}
+    for i in range(14):
+        if i == 1:
+            replace_table(spark.createDataFrame([("whole", 0)], "ds string, n int"), target)
+            want = {"whole": {0}}
+        upsert(spark.createDataFrame([(f"k{i % 4}", i), (f"k{i % 4}", -i), (f"own{i}", i)], "ds string, n int"), target, f"s-{i}", ["ds"])
+        want |= {f"k{i % 4}": {i, -i}, f"own{i}": {i}}
+        upsert(spark.createDataFrame([("again", i)], "ds string, n int"), target, f"s-{i}", ["ds"])
+    found = {}
+    for ds, n in read_table_at(spark, target, ["ds"]).collect():
+        found.setdefault(ds, set()).add(n)
+    assert found == want
+    assert [(p.kind, p.level) for p in store.current_parts(spark, target)] == [("whole", 0), ("rolled", 2), ("rolled", 1), ("merge", 0)]
