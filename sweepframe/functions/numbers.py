@@ -77,11 +77,6 @@ def rnd(c: Column | str, places: int) -> Column:
     return F.round(col_of(c) * F.lit(m), 0) / F.lit(m)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
-    return F.try_divide(num, den)
-
-
 def _fixed_point(total, c: Column) -> Column:
     """An aggregate in fixed point (12 decimals), or in floating point if a value doesn't fit."""
     exact = c.try_cast("decimal(38,12)")

@@ -32,7 +32,6 @@ SUITES = {
     "battery_analysis_suite": ["faraday_constant", "battery_kpis", "internal_resistance", "cycle_efficiency"],
     "hydrogen_analysis_suite": ["electrolyzer_efficiency", "electrolyzer_overpotential", "pem_cell_performance",
                                 "sofc_performance", "discharge_time_constants", "regulator_energy"],
-    "production_analysis_suite": ["round_improvement", "batch_kpis", "workstation_bottlenecks"],
     "pv_analysis_suite": ["pv_module_kpis", "pv_irradiance_response", "pv_shading_loss"],
 }
 

@@ -51,12 +51,6 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite",
     writer.parquet(target)
 
 
-def count_rows(df: DataFrame, label_col: str, label: str) -> DataFrame:
-    """One row ``(label, rows)`` counted by Spark; an empty input gives 0."""
-    return df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(label).alias(label_col), F.col("rows").cast("bigint").alias("rows"))
-
-
 def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name, number of top-level columns and row count."""
     parts = []
