@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import exact_avg, exact_sum, rnd
@@ -72,28 +72,43 @@ def trace_reported_rounds(batches: DataFrame, tol: float = 0.05, least_agreeing:
     batches agree and more agree than differ; the best match is that with most
     agreeing, then fewest differing batches, then the least study and round.
 
-    Rounds of equal times count once, and an index by batch and time slot finds
-    those that agree anywhere, so no two rounds are compared without cause.
+    Rounds of equal times count once. An index by two batches and their time
+    slots finds those that agree in both, so rounds that agree in one batch by
+    chance are never compared; all batches of a found pair then are.
     """
     known = F.col("cycle_min").isNotNull() & ~F.isnan("cycle_min")
     rows = batches.where(known).select(*BATCH_KEY, "cycle_min", (F.col("source") == "measured").alias("measured")).distinct()
     series = rows.groupBy("study_id", "round", "measured").agg(F.sort_array(F.collect_list(F.struct("batch", "cycle_min"))).alias("times"))
     one_each = series.groupBy("measured", "times").agg(F.min(F.struct("study_id", "round")).alias("first"))
 
-    slot = F.floor(F.col("time.cycle_min") / (2 * tol))
-    points = one_each.select("measured", "first", "times", F.explode("times").alias("time"))
-    ours = points.where("measured").select(F.col("first").alias("m"), F.col("time.batch").alias("batch"), F.col("time.cycle_min").alias("min"), slot.alias("slot"))
-    theirs = points.where("not measured").select(
-        F.col("first").alias("r"), F.col("time.batch").alias("batch"), F.col("time.cycle_min").alias("other_min"),
-        F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-    agreeing = (ours.join(theirs, ["batch", "slot"]).where(F.abs(F.col("min") - F.col("other_min")) <= tol)
-                .groupBy("m", "r").agg(F.count("*").alias("agreeing")).where(F.col("agreeing") >= least_agreeing))
+    def slot(minutes: Column) -> Column:
+        return F.floor(minutes / (4 * tol))
+
+    def slots_near(name: str) -> Column:
+        return F.explode(F.sequence(slot(F.col(name) - 1.5 * tol), slot(F.col(name) + 1.5 * tol)))
+
+    # One agreeing batch is enough to look at only if a single one may decide.
+    second = (lambda t: t["batch"] > F.col("time.batch")) if least_agreeing > 1 else (lambda t: t["batch"] >= F.col("time.batch"))
+    points = (one_each.select("measured", "first", "times", F.explode("times").alias("time"))
+              .select("measured", "first", "time", F.explode(F.filter("times", second)).alias("next")))
+    ours = points.where("measured").select(
+        F.col("first").alias("m"), F.col("time.batch").alias("batch"), F.col("next.batch").alias("next_batch"),
+        F.col("time.cycle_min").alias("min"), F.col("next.cycle_min").alias("next_min")).withColumns({"slot": slot(F.col("min")), "next_slot": slot(F.col("next_min"))})
+    theirs = (points.where("not measured").select(
+        F.col("first").alias("r"), F.col("time.batch").alias("batch"), F.col("next.batch").alias("next_batch"),
+        F.col("time.cycle_min").alias("other_min"), F.col("next.cycle_min").alias("next_other_min"))
+        .withColumn("slot", slots_near("other_min")).withColumn("next_slot", slots_near("next_other_min")))
+    candidates = (ours.join(theirs, ["batch", "next_batch", "slot", "next_slot"])
+                  .where((F.abs(F.col("min") - F.col("other_min")) <= tol) & (F.abs(F.col("next_min") - F.col("next_other_min")) <= tol))
+                  .select("m", "r").distinct())
 
     measured = one_each.where("measured").select(F.col("first").alias("m"), F.col("times").alias("own"))
     reported = one_each.where("not measured").select(F.col("first").alias("r"), F.map_from_entries("times").alias("other"))
-    both = agreeing.join(measured, "m").join(reported, "r").withColumn("both", F.filter("own", lambda t: F.map_contains_key("other", t["batch"])))
+    both = (candidates.join(measured, "m").join(reported, "r")
+            .withColumn("both", F.filter("own", lambda t: F.map_contains_key("other", t["batch"])))
+            .withColumn("agreeing", F.size(F.filter("both", lambda t: F.abs(t["cycle_min"] - F.element_at("other", t["batch"])) <= tol))))
     differing = F.size("both") - F.col("agreeing")
-    best = both.where(F.col("agreeing") > differing).groupBy("own").agg(
+    best = both.where((F.col("agreeing") >= least_agreeing) & (F.col("agreeing") > differing)).groupBy("own").agg(
         F.min(F.struct((-F.col("agreeing")).alias("a"), differing.alias("d"), "r", "both")).alias("best"), F.min_by("other", F.struct(-F.col("agreeing"), differing, F.col("r"))).alias("other"))
     found = series.where("measured").join(best, F.col("times") == F.col("own")).select(
         "study_id", "round", F.col("best.r.study_id").alias("reported_study_id"), F.col("best.r.round").alias("reported_round"), "other", F.explode("best.both").alias("time"))
