@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweepframe.llm.components import connected_components
-from sweepframe.llm.storage import stored
+from sweepframe.llm.storage import shuffles_removed, stored
 from sweepframe.llm.text_blocks import LOWER_CODES, TextBlock, mix, prefix_sums, span_hashes, text_blocks, word_spans
 
 SLOTS, PAGE, SLOT_SHIFT = 1 << 20, 1 << 12, np.uint64(44)
@@ -77,7 +77,8 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
         total = sum(np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in page["counts"]).clip(max=2 ** 31 - 1)
         return pa.table({"page": page["page"][:1], "counts": pa.array([total.astype(np.int32).tobytes()])})
 
-    rows = texts.mapInArrow(count, "page long, counts binary").groupBy("page").applyInArrow(add, "page long, counts binary").collect()
+    with shuffles_removed(texts.sparkSession):
+        rows = texts.mapInArrow(count, "page long, counts binary").groupBy("page").applyInArrow(add, "page long, counts binary").collect()
     total = np.zeros((pages, PAGE), np.int32)
     for row in rows:
         total[row["page"]] = np.frombuffer(row["counts"], np.int32)
