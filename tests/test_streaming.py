@@ -79,3 +79,13 @@ def test_a_sample_logged_days_late_counts(spark):
         regulator.start_recording_energy(spark, f"{base}/in", f"{base}/table", f"{base}/sums", f"{base}/ckpt", schema).awaitTermination()
     row = regulator.recording_energy_table(spark, f"{base}/sums").first()
     assert (row["samples"], row["e_cap_j"], row["e_in_j"]) == (4, 3.0, 6.0)
+
+
+def test_large_batches_shuffle_into_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(regulator, "TASK_ROWS", 10)
+    before = spark.conf.get(regulator.PARTITIONS)
+    with regulator.partitions_for(spark.range(400)):
+        assert spark.conf.get(regulator.PARTITIONS) == "40"
+    with regulator.partitions_for(spark.range(1)):
+        assert spark.conf.get(regulator.PARTITIONS) == before
+    assert spark.conf.get(regulator.PARTITIONS) == before
