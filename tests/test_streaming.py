@@ -89,3 +89,17 @@ def test_large_batches_shuffle_into_more_partitions(spark, monkeypatch):
     with regulator.partitions_for(spark.range(1)):
         assert spark.conf.get(regulator.PARTITIONS) == before
     assert spark.conf.get(regulator.PARTITIONS) == before
+
+
+def test_running_energy_keeps_no_samples_in_memory(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="sweepframe-stream-")
+    held, append = [], regulator.append_samples
+
+    def watched(batch, *rest):
+        held.append(batch.storageLevel.useMemory)
+        append(batch, *rest)
+
+    monkeypatch.setattr(regulator, "append_samples", watched)
+    schema = _land(spark, [_sample(1, 0.0), _sample(1, 1.0)], f"{base}/in")
+    regulator.start_recording_energy(spark, f"{base}/in", f"{base}/table", f"{base}/sums", f"{base}/ckpt", schema).awaitTermination()
+    assert held == [False] and regulator.recording_energy_table(spark, f"{base}/sums").first()["samples"] == 2
