@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.llm.components import connected_components
-from sweepframe.llm.shingle_join import shingle_sets, similar
+from sweepframe.llm.shingle_join import rarest_shingles, set_keys, shingle_sets, similar
 from sweepframe.llm.storage import stored
 from sweepframe.llm.text_blocks import mix, text_blocks
 
@@ -31,6 +31,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 # How rarely a linked pair may miss all bands, and how often it should agree in one.
 MISSED, AGREEING = 1e-8, 0.44
 SMALL_BUCKET = 32
+LIST_PART = 4096
 
 
 def sketch_sets(shingles: np.ndarray, first: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -50,11 +51,11 @@ def sketch_sets(shingles: np.ndarray, first: np.ndarray, places: int = PLACES) -
     return (mix(sketch) & np.uint64(0xFFFF)).astype(np.uint16).reshape(rows, places)
 
 
-def band_plan(percent: int) -> list[tuple[int, int]]:
-    """(places in a band, number of bands), first for all sets, then for what shares too large a bucket."""
+def band_plan(percent: int) -> tuple[int, int]:
+    """Places in a band and number of bands."""
     likeness = min(percent, 99) / 100
     size = max(1, round(math.log(AGREEING) / math.log(likeness)))
-    return [(n, math.ceil(math.log(MISSED) / math.log1p(-likeness ** n))) for n in (size, 4 * size)]
+    return size, math.ceil(math.log(MISSED) / math.log1p(-likeness ** size))
 
 
 def band_keys(sketches: np.ndarray, size: int, bands: int) -> np.ndarray:
@@ -98,6 +99,27 @@ def apart(members: DataFrame, percent: int) -> DataFrame:
     return distinct_pairs(members.join(other, "bucket").where((F.col("node") > F.col("b")) & (F.col("root") != F.col("other_root")) & sizes_fit("n", "m", percent)), "node", "b")
 
 
+def apart_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets without a common ``root`` that may be similar enough, from the rarest shingles of each (``prefix``).
+
+    Similar sets of n and m shingles have a least number in common. The rarest of
+    these stands among the first n - least + 1 of the one and m - least + 1 of the
+    other. So versions of one text meet only where they share what sets them
+    apart from the others. Shingles of many sets are dealt out in parts of about
+    ``LIST_PART``.
+    """
+    rows = sets.select("node", "n", "root", F.posexplode("prefix").alias("at", "shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    rows = rows.join(held, "shingle").withColumn("parts", F.floor(F.col("holders") / LIST_PART))
+    a = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "parts"))).alias("a")
+    b = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts") + 1)).alias("b")
+    least = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.node") > F.col("b.node"))
+                 & (F.col("a.root") != F.col("b.root")) & sizes_fit("a.n", "b.n", percent)
+                 & (F.col("a.at") <= F.col("a.n") - least) & (F.col("b.at") <= F.col("b.n") - least))
+    return distinct_pairs(met, "a.node", "b.node")
+
+
 def sizes_fit(n: str, m: str, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
@@ -135,8 +157,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Equal sets count once. In each bucket, all are first compared with the one
     that has most neighbours. Only sets of a bucket that this leaves in different
     components are compared among each other. Those in buckets of more than
-    ``SMALL_BUCKET`` are first dealt out again by longer bands, so that sets which
-    merely share some passages part; none is dropped.
+    ``SMALL_BUCKET`` are first matched by their rarest shingles, of which similar
+    sets always share some; none is dropped.
     """
     added = ["n_shingles", "component_id"]
     kept = [c for c in docs.columns if c not in added]
@@ -147,21 +169,17 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
             for block in text_blocks(batch["text"]):
                 shingles, first = shingle_sets(block, size)
                 counts = np.diff(first)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ STEP))])
-                node = mix(sums[first[1:]] - sums[first[:-1]] + counts.astype(np.uint64)).astype(np.int64)
                 rows = [s.tobytes() for s in sketch_sets(shingles, first)]
                 part = batch.slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], part["row"], pa.array(counts), pa.array(node, mask=counts == 0), pa.array(rows, pa.binary())],
+                    [part["doc"], part["row"], pa.array(counts), pa.array(set_keys(shingles, first), mask=counts == 0), pa.array(rows, pa.binary())],
                     names=["doc", "row", "n", "node", "sketch"])
 
     judged = stored(texts.mapInArrow(sketch, "doc long, row long, n long, node long, sketch binary"), "sketches")
     place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row")
     nodes = stored(judged.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.min(place).alias("first"), F.first("sketch").alias("sketch"))
                    .select("node", "n", "first.doc", "first.row", "sketch"), "distinct-sets")
-    (band, bands), (long_band, more_bands) = band_plan(percent)
-
-    shared = stored(shared_buckets(nodes, band, bands), "shared-buckets")
+    shared = stored(shared_buckets(nodes, *band_plan(percent)), "shared-buckets")
     wanted = shared.select("node").distinct().join(nodes.select("node", "doc", "row"), "node")
     of_node = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"])).select("node", "text")
                      .dropDuplicates(["node"]), "candidate-texts")
@@ -178,15 +196,9 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = links.unionByName(stored(confirmed(apart(unsettled.where(F.col("members") <= SMALL_BUCKET), percent), of_node, size, percent), "links"))
 
     large = unsettled.where(F.col("members") > SMALL_BUCKET).select("node", "root").distinct()
-    if large.limit(1).count():
-        finer = shared_buckets(nodes.join(large, "node", "left_semi"), long_band, more_bands).join(large, "node")
-        finer = stored(with_centres(finer), "finer-buckets")
-        near = near_centre(finer)
-        linked = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).select("a", "b", F.lit(True).alias("linked"))
-        finer = (finer.join(linked, (F.col("node") == F.col("a")) & (F.col("centre.node") == F.col("b")), "left")
-                 .withColumn("root", F.when(F.col("linked"), F.col("centre.root")).otherwise(F.col("root")))
-                 .select("bucket", "node", "n", "root"))
-        links = links.unionByName(near).unionByName(stored(confirmed(apart(finer, percent), of_node, size, percent), "links"))
+    if not large.isEmpty():
+        sets = stored(rarest_shingles(of_node.join(large, "node"), size, percent, ["root"]), "rarest-shingles")
+        links = links.unionByName(stored(confirmed(apart_by_rarest(sets, percent), of_node, size, percent), "links"))
     components = connected_components(links)
 
     names = nodes.select("node", "doc").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))

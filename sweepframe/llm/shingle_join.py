@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.llm.components import connected_components
 from sweepframe.llm.storage import shuffles_removed, stored
-from sweepframe.llm.text_blocks import LOWER_CODES, TextBlock, mix, prefix_sums, span_hashes, text_blocks, word_spans
+from sweepframe.llm.text_blocks import LOWER_CODES, TextBlock, map_blocks, mix, prefix_sums, span_hashes, text_blocks, word_spans
 
 SLOTS, PAGE, SLOT_SHIFT = 1 << 20, 1 << 12, np.uint64(44)
 SHARED = 3
@@ -52,6 +52,12 @@ def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(own[new], np.arange(block.rows + 1))
 
 
+def set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each set, equal for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).astype(np.int64)
+
+
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of a set's rarest shingles hold ``SHARED`` in common with those of any set similar enough."""
     return n + (-percent * n // 100) + SHARED
@@ -85,6 +91,23 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return total.ravel()
 
 
+def rarest_shingles(texts: DataFrame, size: int, percent: int, keep: list[str]) -> DataFrame:
+    """Beside the columns ``keep`` of every text: its set's size ``n`` and key ``node`` (null if empty), and its rarest shingles as ``prefix``."""
+    frequencies = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts.select("text"), size))
+
+    def fill(block: TextBlock) -> dict:
+        shingles, first = shingle_sets(block, size)
+        counts = np.diff(first)
+        own = np.repeat(np.arange(block.rows), counts)
+        order = np.lexsort((shingles, frequencies.value[(shingles >> SLOT_SHIFT).astype(np.int64)], own))
+        kept = np.arange(len(own)) - first[own] < prefix_length(counts, percent)[own]
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(own[kept], minlength=block.rows))])
+        return {"n": counts, "node": pa.array(set_keys(shingles, first), mask=counts == 0),
+                "prefix": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles[order][kept].astype(np.int64)))}
+
+    return map_blocks(texts, "text", "n long, node long, prefix array<long>", fill, keep)
+
+
 def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
     """Links within a block of texts, by the product of their incidence matrix with itself.
 
@@ -134,27 +157,7 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     blocks of ``BLOCK`` texts.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    spark = docs.sparkSession
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(texts.select("text"), size))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                shingles, first = shingle_sets(block, size)
-                counts = np.diff(first)
-                own = np.repeat(np.arange(block.rows), counts)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-                node = mix(sums[first[1:]] - sums[first[:-1]] + counts.astype(np.uint64)).astype(np.int64)
-                order = np.lexsort((shingles, frequencies.value[(shingles >> SLOT_SHIFT).astype(np.int64)], own))
-                kept = np.arange(len(own)) - first[own] < prefix_length(counts, percent)[own]
-                cuts = np.concatenate([[0], np.cumsum(np.bincount(own[kept], minlength=block.rows))])
-                part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc"], part["row"], pa.array(counts), pa.array(node, mask=counts == 0),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles[order][kept].astype(np.int64)))],
-                    names=["doc", "row", "n", "node", "prefix"])
-
-    judged = stored(texts.mapInArrow(prefixes, "doc long, row long, n long, node long, prefix array<long>"), "shingle-prefixes")
+    judged = stored(rarest_shingles(texts, size, percent, ["doc", "row"]), "shingle-prefixes")
     nodes = judged.where("node is not null").groupBy("node").agg(
         F.min("n").alias("n"), F.min(F.struct(F.col("doc").isNull(), "doc", "row")).alias("first"), F.first("prefix").alias("prefix"))
     holders = F.count("*").over(Window.partitionBy("shingle"))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from sweepframe.llm import minhash_groups
-from sweepframe.llm.minhash_groups import group_near_duplicates, sketch_sets
+from sweepframe.llm.minhash_groups import apart_by_rarest, group_near_duplicates, sketch_sets
+from sweepframe.llm.shingle_join import rarest_shingles
 from tests.llm.test_corpus_operators import DOCS, LOWER, documents, made_up_texts
 
 
@@ -38,6 +39,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, small):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == all_pairs(texts, size, percent)
 
 
+def test_versions_of_one_text_are_not_all_paired(spark):
+    """Made-up versions share nine tenths of their shingles, yet only two are similar enough."""
+    versions = [" ".join(f"x{i}-{at}" if at in (10, 40, 70) else f"w{at}" for at in range(100)) for i in range(60)]
+    texts = spark.createDataFrame(list(enumerate([*versions, versions[0] + " end"])), "root long, text string")
+    sets = rarest_shingles(texts, 3, 85, ["root"]).cache()
+    name = {r["node"]: r["root"] for r in sets.collect()}
+    assert [{name[r["a"]], name[r["b"]]} for r in apart_by_rarest(sets, 85).collect()] == [{0, 60}]
+
+
 def test_sketches_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     for n, shared in [(1, 1), (3, 3), (40, 30), (900, 450)]:
