@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ SHARED = 3
 SHORT_LIST = 40
 BLOCK = 1024
 SLICE = 4096
+STEP = np.uint64(0x9E3779B97F4A7C15)
+# Growth of the largest set from one size class to the next, ways to cut a set, and the share of shingles that count as common.
+CLASS_GROWTH, CUTS, COMMON = 1.4, 3, 0.05
 
 # Every byte but white space (space, tab to carriage return) belongs to a word.
 WORD = np.ones(256, bool)
@@ -108,6 +112,112 @@ def rarest_shingles(texts: DataFrame, size: int, percent: int, keep: list[str])
     return map_blocks(texts, "text", "n long, node long, prefix array<long>", fill, keep)
 
 
+class SizeClasses(NamedTuple):
+    """Classes of set sizes: where each starts, how many shingles may set two similar sets apart, and into how many parts sets are cut."""
+
+    starts: np.ndarray
+    apart: np.ndarray
+    parts: np.ndarray
+
+    def of(self, n: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, n, "right") - 1
+
+
+def size_classes(percent: int) -> SizeClasses:
+    """So many parts that even the smallest sets compared in a class nearly always fill more of them than may differ."""
+    starts = [0, 1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, int(starts[-1] * CLASS_GROWTH)))
+    starts = np.array(starts)
+    apart = 2 * (np.append(starts[1:], starts[-1] * 2) - 1) * (100 - percent) // (100 + percent)
+    least = np.maximum(1, starts * percent * (1 - COMMON) / 100)
+    parts = apart + 1.0
+    for _ in range(20):
+        empty = np.exp(-least / parts)
+        parts = np.clip((apart + 1 + 2 * np.sqrt(parts * empty)) / (1 - empty), apart + 1, np.maximum(apart + 1, least))
+    return SizeClasses(starts, apart, np.ceil(parts).astype(np.int64))
+
+
+def part_marks(shingles: np.ndarray, first: np.ndarray, common: np.ndarray, classes: SizeClasses, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of each set, and the set of each; any two different sets that are similar enough share one.
+
+    Every shingle falls into one of a set's parts by its hash. Similar sets differ
+    in fewer shingles than they have filled parts, so one of these is the same in
+    both. ``common`` shingles (by hash slot) are left out, as unrelated texts may
+    share them. Sets that fill too few parts are also cut in other ways, with all
+    their shingles; if none helps, each shingle is a mark.
+    """
+    n = np.diff(first)
+    own = np.repeat(np.arange(len(n)), n)
+    rare = ~common[(shingles >> SLOT_SHIFT).astype(np.int64)]
+    lowest, highest = classes.of(n), classes.of(100 * n // percent)
+    marks, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for above in range(int((highest - lowest).max(initial=-1)) + 1):
+        at = np.minimum(lowest + above, highest)
+        apart, name = classes.apart[at], mix((at + 1).astype(np.uint64) * STEP)
+        left = (lowest + above <= highest) & (apart > 0) & (n > 0)
+        for cut in range(CUTS):
+            parts = np.where(left, classes.parts[at], 0)
+            ends = np.cumsum(parts)
+            taken = left[own] & rare if cut == 0 else left[own]
+            of, value = own[taken], mix(shingles[taken] + np.uint64(cut + 1) * name[own[taken]])
+            place = (ends - parts)[of] + (value % parts[of].astype(np.uint64)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value[order]))])
+            filled, begin = np.unique(place[order], return_index=True)
+            of = np.searchsorted(ends, filled, "right")
+            marks.append(mix(sums[np.append(begin[1:], len(order))] - sums[begin] + name[of]))
+            holders.append(of)
+            left &= np.bincount(of, minlength=len(n)) <= apart
+            if not left.any():
+                break
+        marks.append(mix(shingles[left[own]] ^ name[own[left[own]]]))
+        holders.append(own[left[own]])
+    return np.concatenate(marks), np.concatenate(holders)
+
+
+def common_slots(frequencies: np.ndarray) -> np.ndarray:
+    """The fullest hash slots, which together hold up to ``COMMON`` of all shingles."""
+    falling = np.sort(frequencies)[::-1]
+    held = np.cumsum(falling, dtype=np.int64)
+    return frequencies > max(SHORT_LIST, falling[np.searchsorted(held, COMMON * held[-1])])
+
+
+def marked_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(``mark``, ``node``, ``n``) for the marks of every different set; a task leaves out sets that it has met before."""
+    common = texts.sparkSession.sparkContext.broadcast(common_slots(shingle_frequencies(texts, size)))
+    classes = size_classes(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                shingles, first = shingle_sets(block, size)
+                nodes, n = set_keys(shingles, first), np.diff(first)
+                new = np.zeros(len(n), bool)
+                for i, node in enumerate(nodes.tolist()):
+                    new[i] = node not in met
+                    met.add(node)
+                shingles, first = shingles[np.repeat(new, n)], np.concatenate([[0], np.cumsum(n[new])])
+                marks, own = part_marks(shingles, first, common.value, classes, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(nodes[new][own]), pa.array(n[new][own])], names=["mark", "node", "n"])
+
+    return texts.select("text").mapInArrow(run, "mark long, node long, n long")
+
+
+def tied_sets(marked: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that tie sets with a common mark together.
+
+    Up to ``SHORT_LIST`` of them are tied in order of size, unless two neighbours
+    differ too much in it; more are all tied to one, as long chains take long to follow.
+    """
+    same = Window.partitionBy("mark")
+    shared = marked.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "holders": F.count("*").over(same)}).where("low != high")
+    before = F.lag(F.struct("node", "n")).over(same.orderBy("n", "node"))
+    other = F.when(F.col("holders") > SHORT_LIST, F.col("low")).when(100 * F.col("before.n") >= percent * F.col("n"), F.col("before.node"))
+    return shared.withColumn("before", before).select(F.col("node").alias("a"), other.alias("b")).where("a != b")
+
+
 def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
     """Links within a block of texts, by the product of their incidence matrix with itself.
 
@@ -141,6 +251,33 @@ def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": nodes[root != nodes], "b": root[root != nodes]})
 
 
+def compare_groups(sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """The smallest ``root`` that links within its ``group`` reach from each ``node``, by its ``text``.
+
+    In each round, some ``BLOCK`` texts of every group are compared with all others
+    of it, which are dealt out in blocks. They are then done with, and the next are
+    taken from outside the group's largest component. A group is settled when
+    those left are all in one. So a round copies no more texts than there are.
+    """
+    components = sets.select("node", F.col("node").alias("root"))
+    left, turn = sets.select("group", "node", F.col("node").alias("root")), 0
+    while True:
+        of_root = left.groupBy("group", "root").agg(F.count("*").alias("members"))
+        open_ = (of_root.groupBy("group").agg(F.sum("members").alias("members"), F.max(F.struct("members", "root")).alias("largest"))
+                 .where("members > largest.members"))
+        hubs = F.ceil((F.col("members") - F.col("largest.members")) / BLOCK)
+        is_hub = (F.col("root") != F.col("largest.root")) & (F.pmod(F.xxhash64("node", F.lit(turn)), hubs) == 0)
+        dealt = stored(left.join(open_, "group").select("group", "node", is_hub.alias("hub"), F.ceil(F.col("members") / BLOCK).alias("parts")), "dealt-sets")
+        if dealt.isEmpty():
+            return components
+        part = F.when(F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))
+        blocks = sets.select("node", "text").join(dealt, "node").select("group", "node", "text", F.explode(part).alias("part"))
+        links = blocks.groupBy("group", "part").applyInArrow(lambda block: block_links(block, size, percent), "a long, b long")
+        components = connected_components(components.toDF("a", "b").unionByName(links))
+        left = dealt.where("not hub").select("group", "node").join(components, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
+        turn += 1
+
+
 def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: ``key``, ``row`` (a hash of its text), ``n_shingles`` and ``component_id``.
 
@@ -150,42 +287,25 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     reach. Texts that are null or have no word have no shingle and are linked
     with nothing. A null key names a component only if it has no other.
 
-    Equal sets count once. Only a prefix of each set, its rarest shingles, enters
-    the search: pairs whose sizes differ too much or whose prefixes share too few
-    shingles are out. Shingles in more than ``SHORT_LIST`` prefixes tie all
-    their sets together instead. The groups that remain are compared whole, in
-    blocks of ``BLOCK`` texts.
+    Equal sets count once. Each set is cut into so many parts that similar ones
+    have a part in common (``part_marks``); those that share one form groups. The
+    groups are compared whole, in blocks of texts (``compare_groups``).
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    judged = stored(rarest_shingles(texts, size, percent, ["doc", "row"]), "shingle-prefixes")
-    nodes = judged.where("node is not null").groupBy("node").agg(
-        F.min("n").alias("n"), F.min(F.struct(F.col("doc").isNull(), "doc", "row")).alias("first"), F.first("prefix").alias("prefix"))
-    holders = F.count("*").over(Window.partitionBy("shingle"))
-    lists = stored(nodes.select("node", "n", F.col("first.doc").alias("doc"), F.col("first.row").alias("row"), F.explode("prefix").alias("shingle"))
-                   .withColumn("holders", holders).where("holders > 1"), "shared-shingles")
-
-    short = lists.where(F.col("holders") <= SHORT_LIST).select("shingle", "node", "n")
-    fewest = F.least(F.lit(SHARED), F.ceil(percent * F.least("a.n", "b.n") / 100))
-    pairs = (short.alias("a").join(short.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
-                                   & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")))
-             .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(F.count("*").alias("shared"), F.first(fewest).alias("fewest"))
-             .where("shared >= fewest").select("a", "b"))
-    long = lists.where(F.col("holders") > SHORT_LIST)
-    leader = long.groupBy("shingle").agg(F.min("node").alias("leader"))
-    groups = connected_components(pairs.unionByName(long.join(leader, "shingle").select(F.col("node").alias("a"), F.col("leader").alias("b"))))
-
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct()
-    parts = members.groupBy("root").agg(
-        F.when(F.count("*") <= BLOCK, 1).otherwise(F.ceil(F.count("*") * 2 / BLOCK)).alias("parts"))
-    wanted = (members.join(parts, "root").join(lists.select("node", "doc", "row").distinct(), "node")
-              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts"))))
-    blocks = (texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"]))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .where("parts = 1 or own != other")
-              .select("node", "text", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = blocks.groupBy("root", "i", "j").applyInArrow(lambda block: block_links(block, size, percent), "a long, b long")
-
-    linked = connected_components(links)
+
+    def measure(block: TextBlock) -> dict:
+        shingles, first = shingle_sets(block, size)
+        return {"n": np.diff(first), "node": pa.array(set_keys(shingles, first), mask=np.diff(first) == 0)}
+
+    groups = connected_components(tied_sets(marked_sets(texts.select("text"), size, percent), percent))
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct().withColumnRenamed("root", "group")
+    judged = stored(map_blocks(texts, "text", "n long, node long", measure, ["doc", "row"]), "set-sizes")
+    nodes = judged.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "row")).alias("first"))
+    wanted = members.join(nodes.select("node", "first.doc", "first.row"), "node")
+    sets = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"]))
+                  .select("group", "node", "text").dropDuplicates(["node"]), "candidate-texts")
+    linked = compare_groups(sets, size, percent)
+
     names = nodes.select("node", F.col("first.doc").alias("doc")).join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     component = names.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = names.select("node", "root").join(component, "root").select("node", "component_id")
