@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ SLICE = 4096
 STEP = np.uint64(0x9E3779B97F4A7C15)
 # Growth of the largest set from one size class to the next, ways to cut a set, and the share of shingles that count as common.
 CLASS_GROWTH, CUTS, COMMON = 1.4, 3, 0.05
+# Bits of the shortest and the longest sketch of a set, as powers of two.
+SHORTEST, LONGEST = 9, 14
 
 # Every byte but white space (space, tab to carriage return) belongs to a word.
 WORD = np.ones(256, bool)
@@ -184,7 +187,7 @@ def common_slots(frequencies: np.ndarray) -> np.ndarray:
 
 
 def marked_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(``mark``, ``node``, ``n``) for the marks of every different set; a task leaves out sets that it has met before."""
+    """(``mark``, ``node``) for the marks of every different set; a task leaves out sets that it has met before."""
     common = texts.sparkSession.sparkContext.broadcast(common_slots(shingle_frequencies(texts, size)))
     classes = size_classes(percent)
 
@@ -200,22 +203,72 @@ def marked_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     met.add(node)
                 shingles, first = shingles[np.repeat(new, n)], np.concatenate([[0], np.cumsum(n[new])])
                 marks, own = part_marks(shingles, first, common.value, classes, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(nodes[new][own]), pa.array(n[new][own])], names=["mark", "node", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(nodes[new][own])], names=["mark", "node"])
 
-    return texts.select("text").mapInArrow(run, "mark long, node long, n long")
+    return texts.select("text").mapInArrow(run, "mark long, node long")
 
 
-def tied_sets(marked: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that tie sets with a common mark together.
+def set_sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, bits that tell whether an odd number of its shingles fall into a place.
 
-    Up to ``SHORT_LIST`` of them are tied in order of size, unless two neighbours
-    differ too much in it; more are all tied to one, as long chains take long to follow.
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    n = np.diff(first)
+    bits = 1 << np.clip(np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), SHORTEST, LONGEST)
+    ends = np.cumsum(bits)
+    place = np.repeat(ends - bits, n) + (shingles & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(place, minlength=bits.sum()) & 1).astype(bool))
+    cuts = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(cuts), pa.py_buffer(odd)])
+
+
+def smallest_reached(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest node that each one reaches by links, given as a matrix."""
+    root = nodes
+    while True:
+        reached = np.where(linked, root, np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max)
+        reached = np.minimum(reached, root)
+        if (reached == root).all():
+            return root
+        root = reached
+
+
+def sketch_roots(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """The smallest node that each set may reach by links, as far as sketches tell; longer ones are folded to the shortest."""
+    bits = 8 * min(map(len, sketches))
+    odd = np.stack([np.unpackbits(np.frombuffer(sketch, np.uint8)).reshape(-1, bits).sum(0) & 1 for sketch in sketches])
+    signs = 1 - 2 * odd.astype(np.float32)
+    apart = (bits - (signs @ signs.T).astype(np.int64)) // 2
+    return smallest_reached(nodes, similar((n[:, None] + n - apart) // 2, n[:, None], n, percent))
+
+
+def tied_sets(marked: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that tie sets with a common mark together, unless their sketches differ too much.
+
+    Without the sketches, chance marks would tie most unrelated texts of a large
+    table into one group. Marks with the same holders count once. More than
+    ``BLOCK`` holders of a mark are all tied to one.
     """
     same = Window.partitionBy("mark")
     shared = marked.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "holders": F.count("*").over(same)}).where("low != high")
-    before = F.lag(F.struct("node", "n")).over(same.orderBy("n", "node"))
-    other = F.when(F.col("holders") > SHORT_LIST, F.col("low")).when(100 * F.col("before.n") >= percent * F.col("n"), F.col("before.node"))
-    return shared.withColumn("before", before).select(F.col("node").alias("a"), other.alias("b")).where("a != b")
+    many, holders = F.col("holders") > BLOCK, F.xxhash64(F.bit_xor(F.xxhash64("node")).over(same), "low", "high")
+    held = stored(shared.select(many.alias("many"), F.when(many, F.col("low")).otherwise(holders).alias("held"), "node").distinct(), "held-marks")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([*rest, *([batch] if batch else [])]).combine_chunks() if rest or batch else None
+            if not rows:
+                continue
+            key, nodes, n = (rows[c].to_numpy() for c in ("held", "node", "n"))
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [] if batch else [len(key)]]).astype(np.int64)
+            found = [sketch_roots(nodes[a:b], n[a:b], rows["sketch"][a:b].to_pylist(), percent) for a, b in zip(cuts[:-1], cuts[1:])]
+            root = np.concatenate([np.zeros(0, np.int64), *found])
+            done, rest = nodes[:cuts[-1]], rows.slice(cuts[-1]).to_batches()
+            yield pa.RecordBatch.from_arrays([pa.array(done[root != done]), pa.array(root[root != done])], names=["a", "b"])
+
+    few = held.where("not many").join(sketches, "node").select("held", "node", "n", "sketch").repartition("held").sortWithinPartitions("held")
+    return few.mapInArrow(tie, "a long, b long").unionByName(held.where("many and node != held").select(F.col("node").alias("a"), F.col("held").alias("b")))
 
 
 def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
@@ -241,13 +294,7 @@ def block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
         part[own[a:b], column[a:b] - first] = 1
         common += part @ part.T
     linked = similar(common.astype(np.int64), sizes[:, None], sizes, percent)
-    root = nodes.copy()
-    while True:
-        reached = np.where(linked, root, np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max)
-        reached = np.minimum(reached, root)
-        if (reached == root).all():
-            break
-        root = reached
+    root = smallest_reached(nodes, linked)
     return pa.table({"a": nodes[root != nodes], "b": root[root != nodes]})
 
 
@@ -288,18 +335,20 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     with nothing. A null key names a component only if it has no other.
 
     Equal sets count once. Each set is cut into so many parts that similar ones
-    have a part in common (``part_marks``); those that share one form groups. The
-    groups are compared whole, in blocks of texts (``compare_groups``).
+    have a part in common (``part_marks``); those that share one and have like
+    sketches form groups (``tied_sets``). The groups are compared whole, in
+    blocks of texts (``compare_groups``).
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
 
     def measure(block: TextBlock) -> dict:
         shingles, first = shingle_sets(block, size)
-        return {"n": np.diff(first), "node": pa.array(set_keys(shingles, first), mask=np.diff(first) == 0)}
+        return {"n": np.diff(first), "node": pa.array(set_keys(shingles, first), mask=np.diff(first) == 0), "sketch": set_sketches(shingles, first)}
 
-    groups = connected_components(tied_sets(marked_sets(texts.select("text"), size, percent), percent))
+    judged = stored(map_blocks(texts, "text", "n long, node long, sketch binary", measure, ["doc", "row"]), "set-sizes")
+    sketches = judged.where("node is not null").select("node", "n", "sketch").dropDuplicates(["node"])
+    groups = connected_components(tied_sets(marked_sets(texts.select("text"), size, percent), sketches, percent))
     members = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct().withColumnRenamed("root", "group")
-    judged = stored(map_blocks(texts, "text", "n long, node long", measure, ["doc", "row"]), "set-sizes")
     nodes = judged.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "row")).alias("first"))
     wanted = members.join(nodes.select("node", "first.doc", "first.row"), "node")
     sets = stored(texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"]) & (texts["row"] == wanted["row"]))
